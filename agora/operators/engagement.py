@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.keys import bind, distinct_likes, distinct_saves
 from agora.functions.ordering import top_n
+from agora.functions.text import normalize_title
 
 
 def like_counts(likes: DataFrame) -> DataFrame:
@@ -258,3 +259,23 @@ def question_save_history(saves: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("num_authors"),
         )
     )
+
+
+def duplicate_titles_normalized(questions: DataFrame) -> DataFrame:
+    """Titles equal once case, outer and repeated inner spaces and Unicode form are ignored.
+
+    ``norm_title, num_questions, num_variants, first_id`` per normalized title
+    held by two or more questions. Accents still count: 'é' differs from 'e'.
+    """
+    normed = questions.where(F.col("title").isNotNull()).select(
+        "id", "title", normalize_title(F.col("title")).alias("norm_title")
+    )
+    return (
+        normed.groupBy("norm_title")
+        .agg(
+            F.count(F.lit(1)).alias("num_questions"),
+            F.count_distinct("title").alias("num_variants"),
+            F.min("id").alias("first_id"),
+        )
+        .where(F.col("num_questions") >= 2)
+    )

@@ -266,3 +266,16 @@ WITH who AS (SELECT min(id) AS id FROM users WHERE fname = 'Xadar' AND lname = '
 SELECT f.id AS follow_id, q.id, q.title, q.body, q.user_id
 FROM question_follows f JOIN who ON f.user_id = who.id JOIN questions q ON q.id = f.question_id
 """
+
+
+def duplicate_titles_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return E.duplicate_titles_normalized(table(spark, folder, "questions"))
+
+
+# DuckDB's \s class follows RE2 (ASCII white space); titles here use ASCII spacing.
+DUPLICATE_TITLES_NORMALIZED_SQL = r"""
+SELECT norm_title, count(*) AS num_questions, count(DISTINCT title) AS num_variants, min(id) AS first_id
+FROM (SELECT id, title, lower(regexp_replace(trim(nfc_normalize(title)), '\s+', ' ', 'g')) AS norm_title
+      FROM questions WHERE title IS NOT NULL)
+GROUP BY norm_title HAVING count(*) >= 2
+"""

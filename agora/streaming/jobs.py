@@ -100,7 +100,8 @@ def stream_saves_per_hour(
     )
     _run(per_key, out, "update", changelog_sink(f"{out}/hour_question"))
     changes = read_changelog(spark, f"{out}/hour_question", "window_start timestamp, id bigint, n bigint")
-    current = latest_per_key(changes.withColumn("_k", F.coalesce(F.col("id"), F.lit(-1))), ["window_start", "_k"])
+    # Grouping keeps the NULL id (inserts) as a key of its own.
+    current = latest_per_key(changes, ["window_start", "id"])
     return current.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("num_saves"),
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("num_inserts"),
@@ -244,3 +245,33 @@ def stream_question_saves(
     result = existing.unionByName(inserted)
     result.write.mode("overwrite").parquet(f"{out}/questions")
     return spark.read.parquet(f"{out}/questions")
+
+
+# Final results of the streams, stated over the whole tables.
+STREAM_LIKE_COUNTS_SQL = """
+SELECT question_id, count(DISTINCT id) AS num_likes FROM question_likes GROUP BY question_id
+"""
+
+STREAM_TOP_FOLLOWED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY c.n DESC, q.id) AS INTEGER) AS position, q.id, q.title,
+       c.n AS num_follows
+FROM questions q JOIN (SELECT question_id, count(*) AS n FROM question_follows GROUP BY question_id) c
+  ON c.question_id = q.id
+ORDER BY c.n DESC, q.id LIMIT 10
+"""
+
+STREAM_SAVES_PER_HOUR_SQL = """
+SELECT date_trunc('hour', saved_at) AS window_start, count(DISTINCT save_id) AS num_saves,
+       count(DISTINCT save_id) FILTER (WHERE id IS NULL) AS num_inserts,
+       count(DISTINCT id) AS num_questions
+FROM question_saves GROUP BY 1
+"""
+
+STREAM_LIKE_QUARANTINE_SQL = """
+SELECT DISTINCT l.id AS like_id, l.user_id, l.question_id,
+       CASE WHEN l.user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) OR l.user_id IS NULL
+            THEN 'unknown_user' ELSE 'unknown_question' END AS reason
+FROM question_likes l
+WHERE l.user_id IS NULL OR l.user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+   OR l.question_id IS NULL OR l.question_id NOT IN (SELECT id FROM questions WHERE id IS NOT NULL)
+"""
