@@ -139,8 +139,9 @@ def user_influence_rank(
         )
     )
     base = (1.0 - damping) / n
+    dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
+    previous = None
     for round_no in range(1, max_rounds + 1):
-        dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
         received = (
             edges.join(scores.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -154,7 +155,15 @@ def user_influence_rank(
             F.col("score").alias("_old"),
         )
         fresh = checkpoint(fresh) if round_no % checkpoint_every == 0 else fresh.persist()
-        worst = fresh.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
+        # One pass gives both the convergence test and the next round's
+        # dangling mass, so each round runs a single job.
+        worst, dangling_mass = fresh.agg(
+            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = fresh
         scores = fresh.drop("_old")
         if worst is None or worst < tolerance:
             break

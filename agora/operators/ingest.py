@@ -55,9 +55,15 @@ def resolve_author_names(users: DataFrame, question_loads: DataFrame) -> DataFra
     )
 
 
-def assign_ids(batch: DataFrame, table: DataFrame, order: Sequence[str] = ("load_seq",), name: str = "id") -> DataFrame:
+def assign_ids(
+    batch: DataFrame,
+    table: DataFrame,
+    order: Sequence[str] = ("load_seq",),
+    name: str = "id",
+    bound_by: DataFrame | None = None,
+) -> DataFrame:
     """Number every batch row after the table's largest id, in ``order``."""
-    return number_rows(batch, list(order), name=name, start=largest_id(table))
+    return number_rows(batch, list(order), name=name, start=largest_id(table), bound_by=bound_by)
 
 
 def _reason(checks: Sequence[tuple[Column, str]]) -> Column:
@@ -84,11 +90,17 @@ class LoadResult:
     rejected: DataFrame
 
 
-def _number_accepted(checked: DataFrame, table: DataFrame) -> DataFrame:
-    """Give accepted rows ids after ``table``'s largest; rejected rows get NULL."""
-    accepted = assign_ids(checked.where(F.col("reason").isNull()), table, name="new_id")
-    numbered = accepted.select("load_seq", "new_id")
-    return checked.join(numbered, "load_seq", "left")
+def _number_accepted(checked: DataFrame, table: DataFrame, batch: DataFrame) -> DataFrame:
+    """Give accepted rows ids after ``table``'s largest; rejected rows get NULL.
+
+    The result is checkpointed: later batches resolve names against the rows
+    it adds, and the report is read again by the caller, so neither repeats
+    the resolution joins.
+    """
+    accepted = assign_ids(
+        checked.where(F.col("reason").isNull()).select("load_seq"), table, name="new_id", bound_by=batch
+    )
+    return checkpoint(checked.join(accepted, "load_seq", "left"))
 
 
 def _rejected(checked: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +112,7 @@ def _rejected(checked: DataFrame, source: str, columns: Sequence[str]) -> DataFr
 def load_users(users: DataFrame, user_loads: DataFrame, null_check: Sequence[str] = ("fname", "lname")) -> LoadResult:
     """Append a user batch; rows with a NULL name are rejected."""
     checked = user_loads.withColumn("reason", _reason([(_any_null(null_check), NULL_VALUE)]))
-    done = _number_accepted(checked, users)
+    done = _number_accepted(checked, users, user_loads)
     new_rows = done.where(F.col("new_id").isNotNull()).select(F.col("new_id").alias("id"), "fname", "lname")
     return LoadResult(
         report=done,
@@ -121,7 +133,7 @@ def load_questions(
         "reason",
         _reason([(_any_null(null_check), NULL_VALUE), (F.col("user_id").isNull(), UNKNOWN_USER)]),
     )
-    done = _number_accepted(checked, questions)
+    done = _number_accepted(checked, questions, question_loads)
     new_rows = done.where(F.col("new_id").isNotNull()).select(
         F.col("new_id").alias("id"), "title", "body", "user_id"
     )
@@ -153,7 +165,7 @@ def load_edges(
             ]
         ),
     )
-    done = _number_accepted(checked, edges)
+    done = _number_accepted(checked, edges, edge_loads)
     new_rows = done.where(F.col("new_id").isNotNull()).select(
         F.col("new_id").alias("id"), "user_id", "question_id"
     )
@@ -200,13 +212,15 @@ def load_replies(
     )
     staged = staged.drop("_parent_exists")
     top = largest_id(replies)
+    staged = checkpoint(staged)
     found = staged.where(F.lit(False)).select("load_seq")
     count = 0
-    for _ in range(max_rounds):
+    waiting = staged.where(F.col("_base").isNull() & F.col("_needs_batch_parent")).limit(1).count()
+    for _ in range(max_rounds if waiting else 0):
         accepted_now = staged.where(
             F.col("_base").isNull() & ~F.col("_needs_batch_parent")
         ).select("load_seq").unionByName(found)
-        numbered = number_rows(accepted_now, ["load_seq"], name="_new_id", start=top)
+        numbered = number_rows(accepted_now, ["load_seq"], name="_new_id", start=top, bound_by=reply_loads)
         earlier = numbered.select(F.col("_new_id").alias("reference_id"), F.col("load_seq").alias("_parent_seq"))
         admitted = (
             staged.where(F.col("_base").isNull() & F.col("_needs_batch_parent"))
@@ -214,8 +228,9 @@ def load_replies(
             .where(F.col("_parent_seq") < F.col("load_seq"))
             .select("load_seq")
         )
-        admitted = checkpoint(admitted)
+        admitted = admitted.persist()
         now = admitted.count()
+        found.unpersist()
         found = admitted
         if now == count:
             break
@@ -227,7 +242,7 @@ def load_replies(
             F.when(F.col("_needs_batch_parent") & F.col("_found").isNull(), F.lit(UNKNOWN_PARENT)),
         ),
     )
-    done = _number_accepted(checked.drop("_base", "_needs_batch_parent", "_found"), replies)
+    done = _number_accepted(checked.drop("_base", "_needs_batch_parent", "_found"), replies, reply_loads)
     new_rows = done.where(F.col("new_id").isNotNull()).select(
         F.col("new_id").alias("id"), "question_id", "reference_id", "user_id", "body"
     )

@@ -45,6 +45,7 @@ def inserts(questions: DataFrame, saves: DataFrame) -> DataFrame:
         ["saved_at", "save_id"],
         name="id",
         start=largest_id(questions),
+        bound_by=saves,
     )
     return new.join(numbered.select("save_id", "id"), "save_id", "left").select(
         "save_id", "id", "title", "body", "user_id"
@@ -158,6 +159,7 @@ def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataF
         ["save_id"],
         name="_new_id",
         start=largest_id(questions),
+        bound_by=saves,
     )
     actions = classified.join(new_ids, "save_id", "left").select(
         "save_id", "action", F.coalesce("id", "_new_id").alias("id"), "title", "body", "user_id"
