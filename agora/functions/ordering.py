@@ -23,28 +23,14 @@ _PARTITION_SHIFT = 33
 # task (TakeOrderedAndProject); larger n use the distributed numbering.
 SMALL_TOP_N = 100_000
 
-# Inputs whose optimizer size estimate is at most this many bytes are numbered
-# by one ordered window in a single task; larger ones range-partition.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+# A batch of at most this many rows is numbered by one ordered window in a
+# single task; larger ones range-partition.
+SMALL_INPUT_ROWS = 1_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``'s optimized plan, None if unavailable.
-
-    The estimate comes from file sizes and plan shape without running a job.
-    It over-states joins (it multiplies their sides), so a small estimate is a
-    safe bound.
-    """
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
-
-
-def _is_small(df: DataFrame) -> bool:
-    size = estimated_bytes(df)
-    return size is not None and size <= SMALL_INPUT_BYTES
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def _as_columns(order: Sequence[Column | str]) -> list[Column]:
@@ -63,14 +49,14 @@ def number_rows(
     ``order`` must be a total order (unique per row). ``start`` may be a
     column holding one value for every row, such as a scalar subquery of a
     table's largest id. ``bound_by`` is a DataFrame with at least as many rows
-    as ``df`` (such as the batch it was derived from); when it or ``df`` is
-    estimated small, one ordered window numbers the rows, which is
-    deterministic and needs no checkpoint.
+    as ``df``, such as the stored batch it was derived from; when it holds at
+    most ``SMALL_INPUT_ROWS`` rows, one ordered window numbers the rows, which
+    is deterministic and needs no checkpoint.
     """
     cols = _as_columns(order)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if (bound_by is not None and _is_small(bound_by)) or _is_small(df):
-        # Bounded by the size check above: at most SMALL_INPUT_BYTES in one task.
+    if bound_by is not None and has_at_most(bound_by, SMALL_INPUT_ROWS):
+        # Bounded by the row check above: at most SMALL_INPUT_ROWS in one task.
         rank = F.row_number().over(Window.orderBy(*cols))
         return df.withColumn(name, (start_col + rank).cast("bigint"))
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)

@@ -106,14 +106,6 @@ class Forum:
         return folder
 
 
-def table_exists(spark: SparkSession, folder: str, table: str) -> bool:
-    path = table_path(folder, table)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def reset_tables(spark: SparkSession, folder: str) -> list[str]:
     """Empty the five forum tables under ``folder``, dependents first.
 
