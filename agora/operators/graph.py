@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    both = checkpoint(both)
+    both = checkpoint(both.repartition("dst"))
     labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
     for round_no in range(max_rounds):
         neighbour = (
@@ -127,8 +127,12 @@ def user_influence_rank(
         return spark.createDataFrame([], "user_id bigint, score double")
     flow = like_flow(forum)
     out_weight = flow.groupBy("src").agg(F.sum("weight").alias("_w"))
+    # Stored balanced over partitions by source: a lost executor re-reads
+    # them from the shared folder instead of replaying the like joins.
     edges = checkpoint(
-        flow.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
+        flow.join(out_weight, "src")
+        .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
+        .repartition("src")
     )
     senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
     scores = checkpoint(
