@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.keys import distinct_likes
-from agora.session import checkpoint
+from agora.session import bucketed_table, checkpoint
 from agora.sources.forum import Forum
 
 
@@ -60,7 +60,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    both = checkpoint(both.repartition("dst"))
+    # Stored bucketed on ``dst``: each round's join with the labels leaves
+    # the links in place and moves only labels.
+    both = bucketed_table(both, "dst", "component-links")
     labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
     for round_no in range(max_rounds):
         neighbour = (
@@ -127,12 +129,12 @@ def user_influence_rank(
         return spark.createDataFrame([], "user_id bigint, score double")
     flow = like_flow(forum)
     out_weight = flow.groupBy("src").agg(F.sum("weight").alias("_w"))
-    # Stored balanced over partitions by source: a lost executor re-reads
-    # them from the shared folder instead of replaying the like joins.
-    edges = checkpoint(
-        flow.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
-        .repartition("src")
+    # Edges are stored bucketed on their source, so every round joins them
+    # with the scores without moving them; only scores and partial sums move.
+    edges = bucketed_table(
+        flow.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
+        "src",
+        "rank-edges",
     )
     senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
     scores = checkpoint(

@@ -58,3 +58,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bucketed_table(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``key`` in the shared folder and read it back.
+
+    The table is stored as ``spark.sql.shuffle.partitions`` buckets, so joins
+    and groupings on ``key`` read it as already hash-partitioned: an
+    iterative job joins it round after round without shuffling it again, and a
+    lost executor re-reads its files rather than replaying the plan that
+    built it.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", fresh_dir(spark, label)).saveAsTable(name)
+    return spark.table(name)
