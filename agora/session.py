@@ -68,9 +68,16 @@ def bucketed_table(df: DataFrame, key: str, label: str) -> DataFrame:
     iterative job joins it round after round without shuffling it again, and a
     lost executor re-reads its files rather than replaying the plan that
     built it.
+
+    The catalog entry exists only while the table is opened: the returned
+    DataFrame keeps its bucketed file listing, and the entry, which this call
+    created, is dropped so no metastore accumulates one table per run. The
+    files stay in the shared folder.
     """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
     df.write.bucketBy(buckets, key).sortBy(key).option("path", fresh_dir(spark, label)).saveAsTable(name)
-    return spark.table(name)
+    opened = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return opened
