@@ -67,15 +67,15 @@ def updates(questions: DataFrame, saves: DataFrame) -> Updates:
     valid = _valid(with_id).join(known, "id", "left_semi")
     latest = valid.groupBy("id").agg(F.max("saved_at").alias("saved_at"))
     at_latest = valid.join(latest, ["id", "saved_at"], "left_semi")
-    verdict = at_latest.groupBy("id").agg(
+    decision = at_latest.groupBy("id").agg(
         F.min(F.struct(*_VALUES)).alias("_low"),
         F.max(F.struct(*_VALUES)).alias("_high"),
         F.min("save_id").alias("save_id"),
     )
-    winners = verdict.where(F.col("_low") == F.col("_high")).select(
+    winners = decision.where(F.col("_low") == F.col("_high")).select(
         "id", "_low.title", "_low.body", "_low.user_id", "save_id"
     )
-    tied_ids = verdict.where(F.col("_low") != F.col("_high")).select("id")
+    tied_ids = decision.where(F.col("_low") != F.col("_high")).select("id")
     invalid = with_id.where(F.col("title").isNull() | F.col("body").isNull()).select(
         "save_id", "id", F.lit(INVALID).alias("reason")
     )
