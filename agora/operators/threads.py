@@ -105,6 +105,23 @@ def thread_sizes(replies: DataFrame) -> DataFrame:
     )
 
 
+def thread_participants(replies: DataFrame) -> DataFrame:
+    """Per top-level reply and user: ``root_id, question_id, user_id, num_replies``.
+
+    Counts the replies each user wrote anywhere in the thread under a
+    top-level reply, the top-level reply included. The grouping combines
+    map-side, so a thread with hundreds of replies ships one partial count
+    per user and task.
+    """
+    paths = thread_paths(replies).where(F.col("status") == OK)
+    members = paths.join(replies.select("id", "user_id").dropDuplicates(["id"]), "id")
+    counts = members.groupBy("root_id", "user_id").agg(F.count(F.lit(1)).alias("num_replies"))
+    roots = replies.where(F.col("reference_id").isNull()).select(
+        F.col("id").alias("root_id"), "question_id"
+    )
+    return roots.join(counts, "root_id").select("root_id", "question_id", "user_id", "num_replies")
+
+
 def reply_cycles(replies: DataFrame) -> DataFrame:
     """Replies on a loop of parent links: ``id, cycle_id, cycle_length``.
 

@@ -156,6 +156,19 @@ GROUP BY p.root_id, r.question_id
 """
 
 
+def reply_thread_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Who takes part in each thread under a top-level reply, and how often."""
+    return T.thread_participants(table(spark, folder, "replies"))
+
+
+REPLY_THREAD_PARTICIPANTS_SQL = _WALK + """
+SELECT p.root_id, r.question_id, m.user_id, count(*) AS num_replies
+FROM paths p JOIN replies r ON r.id = p.root_id JOIN replies m ON m.id = p.id
+WHERE p.depth IS NOT NULL
+GROUP BY p.root_id, r.question_id, m.user_id
+"""
+
+
 def reply_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return T.reply_cycles(table(spark, folder, "replies"))
 
