@@ -10,13 +10,15 @@ covered. A chain of length L resolves in about log2(L) rounds, each one join.
 A round in which no reply reaches a root or a broken link proves that every
 reply still pending leads into a loop: a pending chain that ends at a root
 would contain a reply whose distance to the end lies in the range the round
-just covered. State is checkpointed every round so that a lost executor
+just covered. Replies still walking are checkpointed every round, and each
+settled reply is stored once, in the round it settles, so a lost executor
 recomputes from the last round, not from the first.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     links = _links(replies)
     known = links.select(F.col("id").alias("parent"), F.lit(True).alias("_exists"))
-    state = links.join(known, "parent", "left").select(
+    start = links.join(known, "parent", "left").select(
         "id",
         F.when(F.col("parent").isNull(), F.lit(OK))
         .when(F.col("_exists").isNull(), F.lit(BROKEN))
@@ -52,22 +54,34 @@ def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").alias("ptr"),
         F.lit(1).alias("dist"),
     )
-    state = checkpoint(state)
-    pending = state.where(F.col("status").isNull()).count()
+    start = checkpoint(start)
+    # Replies are stored once, in the round they settle; each round rewrites
+    # only the replies still walking.
+    settled_parts = [start.where(F.col("status").isNotNull()).select("id", "status", "depth", "root_id")]
+    walking = start.where(F.col("status").isNull()).select("id", "ptr", "dist")
+    pending = walking.count()
     for _ in range(max_rounds):
         if pending == 0:
             break
-        target = state.select(
+        settled = reduce(DataFrame.unionByName, settled_parts)
+        target = settled.select(
             F.col("id").alias("ptr"),
             F.col("status").alias("t_status"),
             F.col("depth").alias("t_depth"),
             F.col("root_id").alias("t_root"),
-            F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"),
+            F.lit(None).cast("bigint").alias("t_ptr"),
+            F.lit(None).cast("int").alias("t_dist"),
+        ).unionByName(
+            walking.select(
+                F.col("id").alias("ptr"),
+                F.lit(None).cast("string").alias("t_status"),
+                F.lit(None).cast("int").alias("t_depth"),
+                F.lit(None).cast("bigint").alias("t_root"),
+                F.col("ptr").alias("t_ptr"),
+                F.col("dist").alias("t_dist"),
+            )
         )
-        done = state.where(F.col("status").isNotNull())
-        moving = state.where(F.col("status").isNull()).join(target, "ptr", "left")
-        stepped = moving.select(
+        stepped = walking.join(target, "ptr", "left").select(
             "id",
             F.col("t_status").alias("status"),
             F.when(F.col("t_status") == OK, F.col("dist") + F.col("t_depth")).alias("depth"),
@@ -75,12 +89,21 @@ def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("t_status").isNull(), F.col("t_ptr")).alias("ptr"),
             F.when(F.col("t_status").isNull(), F.col("dist") + F.col("t_dist")).alias("dist"),
         )
-        state = checkpoint(done.unionByName(stepped))
-        still = state.where(F.col("status").isNull()).count()
+        stepped = checkpoint(stepped)
+        settled_parts.append(stepped.where(F.col("status").isNotNull()).select("id", "status", "depth", "root_id"))
+        walking = stepped.where(F.col("status").isNull()).select("id", "ptr", "dist")
+        still = walking.count()
         if still == pending:
             break
         pending = still
-    return state.select(
+    looping = walking.select(
+        "id",
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("int").alias("depth"),
+        F.lit(None).cast("bigint").alias("root_id"),
+    )
+    everything = reduce(DataFrame.unionByName, [*settled_parts, looping])
+    return everything.select(
         "id",
         F.coalesce("status", F.lit(CYCLE)).alias("status"),
         F.col("depth").cast("int").alias("depth"),
