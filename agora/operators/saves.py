@@ -173,3 +173,27 @@ def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataF
     table = apply_updates(questions.select(*S.QUESTIONS.names), winners).drop("last_save_id")
     inserted = actions.where(F.col("action") == "insert").select("id", "title", "body", "user_id")
     return actions.select("save_id", "action", "id"), table.unionByName(inserted)
+
+
+def conflicting_saves(saves: DataFrame) -> DataFrame:
+    """``id, saved_at, num_saves, num_versions, first_save_id, last_save_id``.
+
+    Saves of one existing question at the same instant that carry different
+    values: the log cannot say which one is latest. Copies of a save count
+    once; inserts (NULL id) are separate new questions and never conflict.
+    The grouping is on (question, instant), so the most edited question is
+    spread over its many instants.
+    """
+    versions = F.struct("title", "body", "user_id")
+    return (
+        distinct_saves(saves)
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "saved_at")
+        .agg(
+            F.count("*").alias("num_saves"),
+            F.count_distinct(versions).alias("num_versions"),
+            F.min("save_id").alias("first_save_id"),
+            F.max("save_id").alias("last_save_id"),
+        )
+        .where(F.col("num_versions") > 1)
+    )

@@ -105,3 +105,19 @@ SELECT save_id, action,
             ELSE id END AS id
 FROM c
 """
+
+
+def conflicting_saves(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-instant saves of one question with different values, for review."""
+    return V.conflicting_saves(table(spark, folder, "question_saves"))
+
+
+CONFLICTING_SAVES_SQL = """
+WITH s AS (SELECT DISTINCT ON (save_id) * FROM question_saves ORDER BY save_id)
+SELECT id, saved_at, count(*) AS num_saves,
+       count(DISTINCT {'t': title, 'b': body, 'u': user_id}) AS num_versions,
+       min(save_id) AS first_save_id, max(save_id) AS last_save_id
+FROM s WHERE id IS NOT NULL
+GROUP BY id, saved_at
+HAVING count(DISTINCT {'t': title, 'b': body, 'u': user_id}) > 1
+"""
