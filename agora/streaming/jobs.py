@@ -77,6 +77,31 @@ def stream_top_followed(
     return changes.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def stream_top_liked(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    n: int = 10,
+) -> DataFrame:
+    """The live top ``n`` liked questions; copies of a like id count once."""
+    out = out_dir or fresh_dir(spark, "stream_top_liked")
+    questions = table(spark, folder, "questions").select("id", "title")
+    likes = stream_table(spark, folder, "question_likes", max_files_per_trigger)
+    counts = likes.dropDuplicates(["id"]).groupBy(F.col("question_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("num_likes")
+    )
+
+    def publish(all_counts: DataFrame) -> DataFrame:
+        ranked = top_n(all_counts.join(questions, "id"), [F.desc("num_likes"), F.asc("id")], n)
+        return ranked.select("position", "id", "title", "num_likes")
+
+    _run(counts, out, "complete", changelog_sink(f"{out}/top", publish))
+    changes = read_changelog(spark, f"{out}/top", "position int, id bigint, title string, num_likes bigint")
+    last = changes.agg(F.max("batch_id")).scalar()
+    return changes.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def stream_saves_per_hour(
     spark: SparkSession,
     folder: str,
@@ -260,6 +285,14 @@ FROM questions q JOIN (SELECT question_id, count(*) AS n FROM question_follows G
 ORDER BY c.n DESC, q.id LIMIT 10
 """
 
+STREAM_TOP_LIKED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY c.n DESC, q.id) AS INTEGER) AS position, q.id, q.title,
+       c.n AS num_likes
+FROM questions q JOIN (SELECT question_id, count(DISTINCT id) AS n FROM question_likes GROUP BY question_id) c
+  ON c.question_id = q.id
+ORDER BY c.n DESC, q.id LIMIT 10
+"""
+
 STREAM_SAVES_PER_HOUR_SQL = """
 SELECT date_trunc('hour', saved_at) AS window_start, count(DISTINCT save_id) AS num_saves,
        count(DISTINCT save_id) FILTER (WHERE id IS NULL) AS num_inserts,

@@ -18,6 +18,7 @@ from tests.conftest import sf_dir
 STREAMS = [
     (jobs.stream_like_counts, jobs.STREAM_LIKE_COUNTS_SQL),
     (jobs.stream_top_followed, jobs.STREAM_TOP_FOLLOWED_SQL),
+    (jobs.stream_top_liked, jobs.STREAM_TOP_LIKED_SQL),
     (jobs.stream_saves_per_hour, jobs.STREAM_SAVES_PER_HOUR_SQL),
     (jobs.stream_like_quarantine, jobs.STREAM_LIKE_QUARANTINE_SQL),
 ]
@@ -53,8 +54,9 @@ def _copy_static(src_folder: str, dst_folder: str, tables: list[str]) -> None:
         (jobs.stream_saves_per_hour, jobs.STREAM_SAVES_PER_HOUR_SQL, ["question_saves"], []),
         (jobs.stream_like_quarantine, jobs.STREAM_LIKE_QUARANTINE_SQL, ["question_likes"], ["users", "questions"]),
         (jobs.stream_top_followed, jobs.STREAM_TOP_FOLLOWED_SQL, ["question_follows"], ["questions"]),
+        (jobs.stream_top_liked, jobs.STREAM_TOP_LIKED_SQL, ["question_likes"], ["questions"]),
     ],
-    ids=["like_counts", "saves_per_hour", "like_quarantine", "top_followed"],
+    ids=["like_counts", "saves_per_hour", "like_quarantine", "top_followed", "top_liked"],
 )
 def test_stream_resumes_after_stop(spark, job, sql, streamed, static):
     source = sf_dir("sf0.01")
