@@ -198,10 +198,14 @@ def find_phrases(
         if not wrong:
             break
         code[wrong] = 0  # another word with the same hash
-    index = FMIndex(np.where(wall, 0, code[np.minimum(word, len(code) - 1)]))
-    low, high = index.search(phrases.codes)
+    text_codes = np.where(wall, 0, code[np.minimum(word, len(code) - 1)])
+    # A phrase with a word that the shard lacks needs no search.
+    present = np.bincount(text_codes, minlength=len(phrases.words) + 1) > 0
+    asked = np.flatnonzero(present[phrases.codes].all(axis=1))
+    index = FMIndex(text_codes)
+    low, high = index.search(phrases.codes[asked])
     count = high - low
-    number = np.repeat(np.arange(len(count)), count)
+    number = np.repeat(asked, count)
     rows = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
     return word[index.locate(rows)], number
 

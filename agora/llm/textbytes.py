@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
