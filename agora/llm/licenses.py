@@ -37,30 +37,34 @@ COPYRIGHT_LINE = r"(?m)^\W*(copyright|©|\(c\))\s*(\(c\)|©|by|holder:|\d{4}).*$
 #: Spellings that count as equal, by patterns over lower-case words and what they become.
 EQUAL_SPELLINGS = (
     (r"\blicence", "license"),
-    (r"\bcopyright owner", "copyright holder"),
-    (r"\bnon commercial\b", "noncommercial"),
-    (r"\bsub license", "sublicense"),
-    (r"\bper cent\b", "percent"),
+    (r"\bcopyright\sowner", "copyright holder"),
+    (r"\bnon\scommercial\b", "noncommercial"),
+    (r"\bsub\slicense", "sublicense"),
+    (r"\bper\scent\b", "percent"),
     (r"\bwhilst\b", "while"),
     (r"\b(fav|lab|hon|behavi)our", "$1or"),
     (r"(organ|author|real|recogn|util|capital|initial)is(e|ing|ation)", "$1iz$2"),
 )
 
 
-def canonical_text(text: Column) -> Column:
-    """The canonical form of a licence text: lower-case words with single spaces."""
+def canonical_lines(text: Column) -> Column:
+    """Lower-case words of a licence text in their canonical spelling, still in lines."""
     lower = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    words = F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(lower, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, same in EQUAL_SPELLINGS:
         words = F.regexp_replace(words, pattern, same)
-    return F.trim(words)
+    return words
+
+
+def one_line(lines: Column) -> Column:
+    """The canonical form of a whole text: its words with single spaces."""
+    return F.trim(F.regexp_replace(lines, r"\s+", " "))
 
 
 def known_digests(licenses: DataFrame) -> DataFrame:
-    """``digest, license, longest``: the canonical digests of ``license, text`` rows, each once."""
-    plain = canonical_text(F.col("text"))
+    """``digest, license``: the canonical digests of ``license, text`` rows, each once."""
     return (
-        licenses.select("license", plain.alias("plain")).where("plain <> ''")
+        licenses.select("license", one_line(canonical_lines(F.col("text"))).alias("plain")).where("plain <> ''")
         .groupBy(F.sha2("plain", 256).alias("digest"))
         .agg(F.min("license").alias("license"))
     )
@@ -74,11 +78,11 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     and empty texts have neither. Repeated rows of one ``doc_id`` are returned
     as often as they come, each with what any of them has.
     """
-    text = F.col("text")
-    lines = F.array_distinct(F.split(text, "\n"))
-    parts = documents.select("doc_id", F.posexplode(F.concat(F.array(text), lines)).alias("place", "part"))
+    plain = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    texts = F.concat(F.array(one_line(F.col("lines"))), F.transform(F.split("lines", "\n"), lambda line: F.trim(line)))
     found = (
-        parts.select("doc_id", (F.col("place") == 0).alias("whole"), F.sha2(canonical_text(F.col("part")), 256).alias("digest"))
+        plain.select("doc_id", F.posexplode(texts).alias("place", "plain")).where("plain <> ''")
+        .select("doc_id", (F.col("place") == 0).alias("whole"), F.sha2("plain", 256).alias("digest"))
         .join(known_digests(licenses), "digest")
         .groupBy("doc_id")
         .agg(
