@@ -24,7 +24,7 @@ _WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Words remembered by a worker before it starts anew; only memory and speed depend on it.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 SLICE_ROWS = 256
 LONG_WORD = 300
 NO_RANK = 1 << 62
