@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 
 def bind(value: object, dtype: DataType) -> Column:
@@ -17,7 +19,11 @@ def bind(value: object, dtype: DataType) -> Column:
         return F.lit(None).cast(dtype)
     if isinstance(value, Column):
         return value.try_cast(dtype)
-    return F.lit(value).try_cast(dtype)
+    if isinstance(dtype, IntegralType) and isinstance(value, (int, float, Decimal)):
+        # True, 1.5 and numbers beyond a bigint are no ids.
+        exact = not isinstance(value, bool) and value == value and abs(value) < 2**63 and value == int(value)
+        return F.lit(int(value) if exact else None).try_cast(dtype)
+    return F.lit(value if isinstance(value, (str, int, float)) else None).try_cast(dtype)
 
 
 def equals(df: DataFrame, column: str, value: object) -> Column:

@@ -29,8 +29,8 @@ SMALL_INPUT_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """Whether ``df`` has at most ``rows`` rows. Counts them where they are, so no rows move."""
+    return df.count() <= rows
 
 
 def _as_columns(order: Sequence[Column | str]) -> list[Column]:

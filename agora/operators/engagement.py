@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.keys import bind, distinct_likes, distinct_saves
-from agora.functions.ordering import top_n
+from agora.functions.ordering import SMALL_TOP_N, top_n
 from agora.functions.text import normalize_title
 
 
@@ -103,9 +103,12 @@ def latest_saves_avg_group_size(saves: DataFrame) -> DataFrame:
 
 
 def _ranked_questions(questions: DataFrame, counts: DataFrame, count_col: str, n: int) -> DataFrame:
-    q = questions.select("id", "title", "body", "user_id")
-    joined = q.join(counts.withColumnRenamed("question_id", "id"), "id")
-    ranked = top_n(joined, [F.desc(count_col), F.asc("id")], n)
+    # Only ids and counts are sorted; texts are read for the ranked questions alone.
+    known = counts.withColumnRenamed("question_id", "id").join(questions.select("id"), "id", "left_semi")
+    best = top_n(known, [F.desc(count_col), F.asc("id")], n)
+    if 0 <= n <= SMALL_TOP_N:
+        best = F.broadcast(best)
+    ranked = questions.select("id", "title", "body", "user_id").join(best, "id").orderBy("position")
     return ranked.select("position", "id", "title", "body", "user_id", count_col)
 
 

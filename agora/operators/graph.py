@@ -8,10 +8,13 @@ every few rounds, so a lost executor recomputes a few rounds at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.keys import distinct_likes
+from agora.operators.components import connected_components
 from agora.session import bucketed_table, checkpoint
 from agora.sources.forum import Forum
 
@@ -28,7 +31,7 @@ def interaction_links(forum: Forum) -> DataFrame:
     """
     authors = forum.questions.select(F.col("id").alias("qid"), F.col("user_id").alias("author"))
     on_questions = (
-        distinct_likes(forum.question_likes).select("user_id", F.col("question_id").alias("qid"))
+        forum.question_likes.select("user_id", F.col("question_id").alias("qid"))
         .unionByName(forum.question_follows.select("user_id", F.col("question_id").alias("qid")))
         .unionByName(forum.replies.select("user_id", F.col("question_id").alias("qid")))
         .join(authors, "qid")
@@ -49,42 +52,6 @@ def interaction_links(forum: Forum) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component``: the smallest node id reachable from each node.
-
-    Minimum-label propagation with pointer jumping: each round a node takes the
-    smallest label among its neighbours, then the label of its label. A hub
-    with many neighbours is a grouping key with partial aggregation, not a
-    list gathered in one task. Stops when no label changes.
-    """
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    # Stored bucketed on ``dst``: each round's join with the labels leaves
-    # the links in place and moves only labels.
-    both = bucketed_table(both, "dst", "component-links")
-    labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for round_no in range(max_rounds):
-        neighbour = (
-            both.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("_n"))
-        )
-        took = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        hop = took.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        jumped = took.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
-        )
-        jumped = checkpoint(jumped)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def user_interaction_components(forum: Forum) -> DataFrame:
     """``user_id, component_id, component_size`` for every user."""
     comp = connected_components(_user_ids(forum.users), interaction_links(forum))
@@ -113,7 +80,6 @@ def user_influence_rank(
     forum: Forum,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_rounds: int = 200,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """``user_id, score``: PageRank over likes flowing from likers to authors.
@@ -121,7 +87,10 @@ def user_influence_rank(
     Users without outgoing likes spread their score evenly over all users.
     Scores sum to 1. Iterates until no score moves by more than ``tolerance``
     relative to itself; the remaining error is then within a few times that.
+    Changes shrink by ``damping`` each round, so a factor below 1 always ends.
     """
+    if not (0 <= damping < 1 and tolerance > 1e-12):
+        raise ValueError("damping must be below 1 and tolerance above 1e-12")
     nodes = checkpoint(_user_ids(forum.users))
     n = nodes.count()
     spark = forum.users.sparkSession
@@ -147,7 +116,7 @@ def user_influence_rank(
     base = (1.0 - damping) / n
     dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         received = (
             edges.join(scores.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))

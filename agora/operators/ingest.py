@@ -183,7 +183,6 @@ def load_replies(
     reply_loads: DataFrame,
     null_check: Sequence[str] = ("body",),
     user_first: bool = False,
-    max_rounds: int = 1000,
 ) -> LoadResult:
     """Append a reply batch; a parent is an existing reply or an earlier accepted row.
 
@@ -216,7 +215,7 @@ def load_replies(
     found = staged.where(F.lit(False)).select("load_seq")
     count = 0
     waiting = staged.where(F.col("_base").isNull() & F.col("_needs_batch_parent")).limit(1).count()
-    for _ in range(max_rounds if waiting else 0):
+    while waiting:
         accepted_now = staged.where(
             F.col("_base").isNull() & ~F.col("_needs_batch_parent")
         ).select("load_seq").unionByName(found)
@@ -228,10 +227,8 @@ def load_replies(
             .where(F.col("_parent_seq") < F.col("load_seq"))
             .select("load_seq")
         )
-        admitted = admitted.persist()
-        now = admitted.count()
-        found.unpersist()
-        found = admitted
+        found = checkpoint(admitted)
+        now = found.count()
         if now == count:
             break
         count = now

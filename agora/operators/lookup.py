@@ -92,7 +92,7 @@ def first_by_keys(df: DataFrame, keys: DataFrame, columns: list[str]) -> DataFra
     """
     matched = df.join(keys.select(*columns).distinct(), columns, "left_semi")
     rank = F.row_number().over(Window.partitionBy(*columns).orderBy("id"))
-    return matched.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return matched.withColumn("_rank", rank).where("_rank = 1").select(df.columns)
 
 
 def user_by_id(users: DataFrame, user_id: object) -> DataFrame:

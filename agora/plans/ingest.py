@@ -7,6 +7,9 @@ tables go to ``out_dir``, by default a fresh folder under the cluster's shared
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +23,12 @@ from agora.sources.forum import Forum, read_table, reset_tables, table_path, wri
 
 def scan_forum_tables(spark: SparkSession, folder: str) -> DataFrame:
     """``table_name, row_count`` of the five tables, read with declared schemas."""
-    parts = [
-        read_table(spark, folder, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("_one"))
+    # Each table is counted by itself, so an empty one has a row too.
+    counts = [
+        read_table(spark, folder, t).agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         for t in S.FORUM_TABLES
     ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count("_one").alias("row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 SCAN_FORUM_TABLES_SQL = " UNION ALL ".join(
@@ -36,13 +37,20 @@ SCAN_FORUM_TABLES_SQL = " UNION ALL ".join(
 
 
 def reset_forum_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Start a new, empty generation of the five tables, dependents first.
+    """Empty the five tables in ``out_dir``, dependents first, and count what is left.
 
-    The tables in ``folder`` are the current generation and stay as they are;
-    the empty tables are written to ``out_dir``, which succeeds whether or not
-    tables exist there and gives the same result when run twice.
+    Without ``out_dir`` a copy of the tables in ``folder`` is emptied, as those
+    are the only data and stay as they are. Missing tables are created, and a
+    second run changes nothing.
     """
     out = out_dir or fresh_dir(spark, "reset")
+    if out_dir is None:
+        for t in S.FORUM_TABLES:
+            try:
+                write_table(read_table(spark, folder, t), out, t)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
     reset_tables(spark, out)
     return scan_forum_tables(spark, out)
 

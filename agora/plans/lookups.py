@@ -6,7 +6,7 @@ Default parameters name the most active user (id 1), the most liked question
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,11 +138,37 @@ WHERE title = '{DEFAULT_EQUALS["title"]}' AND user_id = {DEFAULT_EQUALS["author_
 
 
 def find_by(spark: SparkSession, folder: str, name: str = "users", **attributes: object) -> DataFrame:
-    attributes = attributes or {"fname": DEFAULT_FNAME}
+    """Rows of a forum table by its attributes; all rows without any."""
     return L.find_by(table(spark, folder, name), name, **attributes)
 
 
-FIND_BY_SQL = f"SELECT id, fname, lname FROM users WHERE fname = '{DEFAULT_FNAME}'"
+def lookup_many_keys(
+    spark: SparkSession,
+    folder: str,
+    name: str = "users",
+    columns: Sequence[str] = ("fname", "lname"),
+    keys: str = "user_loads",
+    first_only: bool = True,
+) -> DataFrame:
+    """Rows of one table whose ``columns`` equal those of any row of the table ``keys``.
+
+    With ``first_only`` each key gives the row with its lowest id. Keys with a
+    NULL match nothing, and repeated keys count once.
+    """
+    rows, wanted = table(spark, folder, name), table(spark, folder, keys).select(*columns)
+    if first_only:
+        return L.first_by_keys(rows, wanted, list(columns))
+    return rows.join(wanted.distinct(), list(columns), "left_semi")
+
+
+LOOKUP_MANY_KEYS_SQL = """
+SELECT min(id) AS id, fname, lname FROM users
+WHERE (fname, lname) IN (SELECT (fname, lname) FROM user_loads WHERE fname IS NOT NULL AND lname IS NOT NULL)
+GROUP BY fname, lname
+"""
+
+
+FIND_BY_SQL = "SELECT id, fname, lname FROM users"
 
 
 def where_fragment(

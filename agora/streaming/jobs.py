@@ -197,9 +197,10 @@ def stream_question_saves(
     when every save at the latest time carries the same values; otherwise the
     question keeps its old values. These are commutative minimum and maximum
     aggregates, so arrival order, late rows, batching and copies of a save do
-    not change them. A valid insert becomes question ``M + save_id``, where M
-    is the largest id of the base questions table: distinct and above every
-    existing id whatever order the inserts arrive in.
+    not change them. Inserts are known by their save id alone, so questions that
+    are added to the table between two runs cannot mix them up. When the result
+    is written, an insert becomes question ``M + save_id``, where M is the
+    largest id of the questions table at that time.
     """
     out = out_dir or fresh_dir(spark, "stream_question_saves")
     base = table(spark, folder, "questions")
@@ -208,7 +209,7 @@ def stream_question_saves(
     valid = saves.where(F.col("title").isNotNull() & F.col("body").isNotNull())
     keyed = valid.select(
         F.col("id").isNull().alias("is_insert"),
-        F.coalesce(F.col("id"), F.col("save_id") + F.lit(top)).alias("target"),
+        F.coalesce("id", "save_id").alias("target"),
         "save_id",
         (-F.unix_micros("saved_at")).alias("neg_t"),
         "saved_at",
@@ -261,8 +262,8 @@ def stream_question_saves(
         F.when(hit, F.col("_u")).otherwise(F.col("user_id")).alias("user_id"),
     )
     inserted = current.where(F.col("is_insert")).select(
-        F.col("target").alias("id"),
-        F.col("save_id").alias("created_by"),
+        (F.col("target") + F.lit(top)).alias("id"),
+        F.col("target").alias("created_by"),
         F.col("h_title").alias("title"),
         F.col("h_body").alias("body"),
         F.col("h_user").alias("user_id"),
