@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.textbytes import small_batches
 from agora.llm.vocabulary import default_vocabulary, read_ranks
 
 _WORDS = regex.compile(
@@ -110,7 +111,7 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", ids:
                 found = [words.encode(value.as_py() or "") for value in rows.column(rows.schema.get_field_index(text))]
                 yield pa.RecordBatch.from_arrays([*rows.columns, _lists(found)], schema.names)
 
-    return documents.mapInArrow(encode, schema)
+    return documents.transform(small_batches).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -135,7 +136,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids", decoded: s
                 found = [b"".join(known[x.values.to_numpy()]) if x.is_valid else b"" for x in lists]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.binary())], schema.names)
 
-    return encoded.mapInArrow(decode, schema)
+    return encoded.transform(small_batches).mapInArrow(decode, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

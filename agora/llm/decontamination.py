@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.llm.textbytes import LOWER, slices
+from agora.llm.textbytes import LOWER, slices, small_batches
 from agora.session import checkpoint
 
 WINDOW_WORDS = 10
@@ -279,7 +279,7 @@ def find_contamination(
     for block in range(blocks):
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         phrases = phrases_of([tuple(r) for r in part.toLocalIterator()], window)
-        found = found.mapInArrow(lambda batches, p=phrases: _scan(batches, text, p), T.StructType(
+        found = found.transform(small_batches).mapInArrow(lambda batches, p=phrases: _scan(batches, text, p), T.StructType(
             [T.StructField(f.name, f.dataType) for f in schema]
         ))
         if block + 1 < blocks:
@@ -316,7 +316,7 @@ def decontaminate(
     it stays, as do all documents and their other columns.
     """
     found = find_contamination(documents, benchmark, text, window)
-    return found.mapInArrow(lambda batches: _cut(batches, text), documents.schema)
+    return found.transform(small_batches).mapInArrow(lambda batches: _cut(batches, text), documents.schema)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.textbytes import small_batches
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -194,7 +196,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     plain = pages.select("page_id", "url", "html")
     kinds = {f.name: f.dataType.simpleString() for f in plain.schema}
-    return plain.mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
+    return plain.transform(small_batches).mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.textbytes import small_batches
+
 MIN_WORDS = 50
 GRAM_WORDS = 25
 
@@ -147,7 +149,7 @@ def without_repeated_lines(
                     ["mark", "doc", "first", "end"],
                 )
 
-    places = plain.where(F.col(key).isNotNull()).select(key, text).mapInArrow(
+    places = plain.where(F.col(key).isNotNull()).select(key, text).transform(small_batches).mapInArrow(
         ranges, f"mark binary, doc {kind}, first bigint, end bigint"
     )
     earliest = places.groupBy("mark").agg(
@@ -173,7 +175,7 @@ def without_repeated_lines(
             )
 
     joined = plain.join(repeated, plain[key] == repeated.doc, "left").select(*names, "ranges")
-    return joined.mapInArrow(cut, plain.schema).toDF(*documents.columns)
+    return joined.transform(small_batches).mapInArrow(cut, plain.schema).toDF(*documents.columns)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agora.llm.textbytes import small_batches
 from agora.session import checkpoint
 
 #: Vectors that centroids and the number of lists to search are learned from, at most.
@@ -146,7 +147,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, near: int = 5) ->
                 taken = batch.take(pa.array(np.repeat(np.arange(batch.num_rows), found.shape[1])))
                 yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found.ravel().astype(np.int32))], [*batch.schema.names, "list"])
 
-        return table.mapInArrow(deal, table.withColumn("list", F.lit(0)).schema)
+        return table.transform(small_batches).mapInArrow(deal, table.withColumn("list", F.lit(0)).schema)
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         """Into how many parts each list is cut; a row for each list at most."""

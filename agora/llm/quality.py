@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.textbytes import slices
+from agora.llm.textbytes import slices, small_batches
 
 PASSAGE_BYTES = 512
 #: Labelled documents to learn from at most, drawn by a hash of their ids.
@@ -124,7 +124,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
             bags = [passages[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([rows.column(0).cast(pa.int32()), pa.array(bags, pa.binary())], ["label", "passages"])
 
-    rows = encoded.mapInArrow(encode, "label int, passages binary").toArrow().sort_by([("label", "ascending"), ("passages", "ascending")]) \
+    rows = encoded.transform(small_batches).mapInArrow(encode, "label int, passages binary").toArrow().sort_by([("label", "ascending"), ("passages", "ascending")]) \
         if sample.take(1) else None
     if rows is None or not rows.num_rows:
         nothing = [np.zeros(s, np.float32) for s in ((FEATURES, HIDDEN), (FEATURES, HIDDEN), (HIDDEN,), (FEATURES + 1,))]
@@ -142,7 +142,7 @@ def with_quality(documents: DataFrame, model: AttentionModel, text: str = "text"
             found = model.score(*encode_passages(data, at)).astype(np.float64)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found)], [*rows.schema.names, score])
 
-    return documents.mapInArrow(add, schema)
+    return documents.transform(small_batches).mapInArrow(add, schema)
 
 
 def is_held_out(key: str = "doc_id"):

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.textbytes import slices
+from agora.llm.textbytes import slices, small_batches
 from agora.operators.components import component_labels
 from agora.session import checkpoint
 
@@ -68,7 +68,7 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.int64())], [key, "fingerprint"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, text).mapInArrow(of, f"`{key}` {kind}, fingerprint bigint")
+    return documents.select(key, text).transform(small_batches).mapInArrow(of, f"`{key}` {kind}, fingerprint bigint")
 
 
 def _syndrome(word: np.ndarray) -> np.ndarray:
@@ -129,8 +129,8 @@ def near_fingerprints(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"fingerprints can be linked at 0 to {MAX_BITS} bits, not {max_bits}")
     schema = "key int, id bigint, print bigint"
-    stored = classes.mapInArrow(lambda rows: _keys(rows, False), schema).toDF("key", "a", "print_a")
-    probes = classes.mapInArrow(lambda rows: _keys(rows, True), schema).toDF("key", "b", "print_b")
+    stored = classes.transform(small_batches).mapInArrow(lambda rows: _keys(rows, False), schema).toDF("key", "a", "print_a")
+    probes = classes.transform(small_batches).mapInArrow(lambda rows: _keys(rows, True), schema).toDF("key", "b", "print_b")
     close = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= max_bits
     # A pair meets from both sides; the order of the ids keeps one of them.
     return stored.join(probes, (stored.key == probes.key) & close & (F.col("a") != F.col("b"))).select(

@@ -6,14 +6,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
+#: Rows and bytes of the Arrow batches that pass between executors and Python.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, with their session's Arrow batches held to ``BATCH_LIMITS``.
+
+    Rows with whole texts are long, and each batch exists several times over in
+    an executor and its Python workers. Limits that the application was started
+    with stay.
+    """
+    session = rows.sparkSession
+    for name, most in BATCH_LIMITS.items():
+        if not session.sparkContext.getConf().contains(name):
+            session.conf.set(name, most)
+    return rows
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows together, and where each row starts (one more at the end).
 

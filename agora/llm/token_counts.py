@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.llm.textbytes import small_batches
 from agora.llm.vocabulary import read_ranks
 
 #: How a text is split into pieces before they are encoded one by one.
@@ -130,6 +131,6 @@ def count_tokens_after_edits(documents: DataFrame, edits: DataFrame, vocabulary:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "tokens_before", "tokens_after", "n_chars", "encoded_chars"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").join(each, "doc_id", "left").mapInArrow(
+    return documents.select("doc_id", "text").join(each, "doc_id", "left").transform(small_batches).mapInArrow(
         count, f"doc_id {kind}, tokens_before bigint, tokens_after bigint, n_chars bigint, encoded_chars bigint"
     )
