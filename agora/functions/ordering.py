@@ -76,6 +76,27 @@ def number_rows(
     return numbered.drop("_mono", "_part", "_local", "_offset")
 
 
+def number_within(df: DataFrame, group: str, order: str) -> DataFrame:
+    """``group, order, position, following``: each row's place within its group.
+
+    ``position`` counts from 1 in ascending ``order``, which is unique within a
+    group; ``following`` is the next row's ``order``, NULL for the last. All rows
+    are numbered in one global order of (group, order), so a group of any size
+    is spread over many tasks.
+    """
+    numbered = number_rows(df.select(group, order), [group, order], name="_n")
+    firsts = numbered.groupBy(group).agg(F.min("_n").alias("_first"))
+    after = numbered.select(
+        (F.col("_n") - 1).alias("_n"), F.col(group).alias("_next_group"), F.col(order).alias("_next")
+    )
+    return numbered.join(after, "_n", "left").join(firsts, group).select(
+        group,
+        order,
+        (F.col("_n") - F.col("_first") + 1).alias("position"),
+        F.when(F.col("_next_group") == F.col(group), F.col("_next")).alias("following"),
+    )
+
+
 def top_n(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
+from agora.functions.keys import distinct_likes
+from agora.operators.threads import BROKEN, thread_paths
+from agora.session import checkpoint
 from agora.sources.forum import Forum
 
 
@@ -104,6 +107,68 @@ def validate_forum(forum: Forum) -> DataFrame:
     return pk.unionByName(nn).unionByName(fk).distinct()
 
 
+def _judged(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows' ids and references, with ``valid`` by the tables as given and ``kept`` beside kept parents.
+
+    ``parents`` holds ``id, kept`` of every table judged before.
+    """
+    references = [fk for fk in S.FOREIGN_KEYS if fk.table == table and fk.parent != table]
+    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in S.required_columns(table)])
+    carried = [fk.column for fk in references] + (["reference_id"] if table == "replies" else [])
+    judged = rows.select("id", *carried, whole.alias("valid")).withColumn("kept", F.col("valid"))
+    for fk in references:
+        parent = parents[fk.parent].select(F.col("id").alias(fk.column), F.col("kept").alias("_parent_kept"))
+        judged = (
+            judged.join(parent, fk.column, "left")
+            .withColumn("valid", F.col("valid") & F.col("_parent_kept").isNotNull())
+            .withColumn("kept", F.col("kept") & F.coalesce("_parent_kept", F.lit(False)))
+            .drop("_parent_kept")
+        )
+    return judged
+
+
+def removed_rows(forum: Forum) -> DataFrame:
+    """``table_name, id, cascaded``: the fewest rows to remove so that every rule holds.
+
+    Tables are judged in dependency order. A reply also goes when any reply
+    above it goes; replies that only lead into a loop have all their parents and
+    stay. ``cascaded`` marks rows that keep every rule in the tables as given.
+    Copies of a like count as one row.
+    """
+    forum = forum.replace(question_likes=distinct_likes(forum.question_likes))
+    judged: dict[str, DataFrame] = {}
+    for name in S.FORUM_TABLES:
+        rows = _judged(forum.table(name), name, judged)
+        if name == "replies":
+            rows = checkpoint(rows)
+            broken = thread_paths(rows.where("kept")).where(F.col("status") == BROKEN).select("id")
+            exists = rows.select(F.col("id").alias("reference_id"), F.lit(True).alias("_exists"))
+            rows = (
+                rows.join(broken.withColumn("_broken", F.lit(True)), "id", "left")
+                .join(exists, "reference_id", "left")
+                .withColumn("valid", F.col("valid") & (F.col("reference_id").isNull() | F.col("_exists").isNotNull()))
+                .withColumn("kept", F.col("kept") & F.col("_broken").isNull())
+            )
+        judged[name] = checkpoint(rows.select("id", "valid", "kept"))
+    return _union(
+        [
+            rows.where("NOT kept").select(F.lit(name).alias("table_name"), "id", F.col("valid").alias("cascaded"))
+            for name, rows in judged.items()
+        ]
+    )
+
+
+def split_forum(forum: Forum, removed: DataFrame) -> tuple[Forum, Forum]:
+    """The forum without the rows named by :func:`removed_rows`, and those rows in full."""
+    kept, gone = {}, {}
+    for name, rows in forum.replace(question_likes=distinct_likes(forum.question_likes)).tables().items():
+        ids = removed.where(F.col("table_name") == name).select(F.col("id").alias("_id"))
+        named = F.col("id").eqNullSafe(F.col("_id"))
+        kept[name] = rows.join(ids, named, "left_anti")
+        gone[name] = rows.join(ids, named, "left_semi")
+    return Forum(**kept), Forum(**gone)
+
+
 class IntegrityError(ValueError):
     """Raised by :func:`require_valid` when a table breaks the forum's rules."""
 

@@ -13,14 +13,17 @@ often is a grouping key with partial aggregation, never one task's window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.functions.keys import distinct_saves
-from agora.functions.ordering import largest_id, number_rows
+from agora.functions.ordering import largest_id, number_rows, number_within
+from agora.session import checkpoint
 
 INVALID = "invalid"
 UNKNOWN_ID = "unknown_id"
@@ -129,50 +132,99 @@ def apply_saves(questions: DataFrame, saves: DataFrame) -> AppliedSaves:
     return AppliedSaves(questions=updated.unionByName(added), ignored=upd.ignored.unionByName(refused))
 
 
-def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classify every save of one unordered batch and build the resulting table.
+def save_records(
+    table: DataFrame, saves: DataFrame, order: str, required: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Save one unordered batch of new and changed rows into any table with an ``id``.
+
+    ``saves`` carries the table's columns and a unique ``order`` column. Returns
+    ``(actions, table)``: ``order, action, id`` per save, and the table with the
+    saves applied. The first rule that holds gives a save's action:
+
+    - ``null_value``: a ``required`` column is NULL
+    - ``insert``: it has no id; it gets the next one after the table's largest, following ``order``
+    - ``unknown_id``: the table lacks its id
+    - ``repeated_id``: another complete save of the same id has other values
+    - ``update``: it replaces every column of its row
 
-    Returns ``(actions, table)``: ``save_id, action, id`` per distinct save, and
-    the questions table after the inserts and updates. Inserts are numbered
-    by ``save_id``. Saves of one id that disagree on their values are all
-    refused as ``repeated_id``; saves that agree all update.
+    The actions are stored before use, so both results read the same decisions.
     """
-    distinct = distinct_saves(saves)
-    known = questions.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    staged = distinct.join(known, distinct["id"] == known["_known"], "left")
-    invalid = F.col("title").isNull() | F.col("body").isNull()
-    candidates = staged.where(~invalid & F.col("id").isNotNull() & F.col("_known").isNotNull())
-    spread = candidates.groupBy("id").agg(
-        (F.min(F.struct(*_VALUES)) != F.max(F.struct(*_VALUES))).alias("_repeated")
-    )
-    staged = staged.join(spread, "id", "left")
+    columns = table.columns
+    values = F.struct(*[c for c in columns if c != "id"])
+    incomplete = reduce(Column.__or__, [F.col(c).isNull() for c in required])
+    known = table.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    disputed = (
+        saves.where(~incomplete & F.col("id").isNotNull())
+        .groupBy("id")
+        .agg((F.min(values) != F.max(values)).alias("_disputed"))
+        .where("_disputed")
+    )
     action = (
-        F.when(invalid, F.lit("null_value"))
+        F.when(F.col("_incomplete"), F.lit("null_value"))
         .when(F.col("id").isNull(), F.lit("insert"))
         .when(F.col("_known").isNull(), F.lit("unknown_id"))
-        .when(F.col("_repeated"), F.lit("repeated_id"))
+        .when(F.col("_disputed"), F.lit("repeated_id"))
         .otherwise(F.lit("update"))
     )
-    classified = staged.withColumn("action", action)
+    decided = (
+        saves.select(order, "id", incomplete.alias("_incomplete"))
+        .join(known, "id", "left")
+        .join(disputed, "id", "left")
+        .select(order, action.alias("action"), "id")
+    )
     new_ids = number_rows(
-        classified.where(F.col("action") == "insert").select("save_id"),
-        ["save_id"],
+        saves.where(~incomplete & F.col("id").isNull()).select(order),
+        [order],
         name="_new_id",
-        start=largest_id(questions),
+        start=largest_id(table),
         bound_by=saves,
     )
-    actions = classified.join(new_ids, "save_id", "left").select(
-        "save_id", "action", F.coalesce("id", "_new_id").alias("id"), "title", "body", "user_id"
+    actions = checkpoint(
+        decided.join(new_ids, order, "left").select(order, "action", F.coalesce("id", "_new_id").alias("id"))
     )
-    winners = (
-        actions.where(F.col("action") == "update")
-        .groupBy("id")
-        .agg(F.min(F.struct(*_VALUES)).alias("_v"), F.min("save_id").alias("save_id"))
-        .select("id", "_v.title", "_v.body", "_v.user_id", "save_id")
+    accepted = actions.where(F.col("action").isin("insert", "update")).select(order, "id")
+    # Accepted saves of one id agree on every value, so any of them will do.
+    written = saves.drop("id").join(accepted, order).select(*columns).dropDuplicates(["id"])
+    kept = table.join(accepted.select("id"), "id", "left_anti").select(*columns)
+    return actions, kept.unionByName(written)
+
+
+def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the save log to questions as one unordered batch; copies of a save count once.
+
+    Returns ``save_id, action, id`` per save and the resulting table, by the
+    rules of :func:`save_records`.
+    """
+    return save_records(
+        questions.select(*S.QUESTIONS.names), distinct_saves(saves), order="save_id", required=["title", "body"]
+    )
+
+
+def question_versions(questions: DataFrame, saves: DataFrame) -> DataFrame:
+    """``id, version, valid_from, valid_to, conflict, title, body, user_id`` per saved state.
+
+    A question's valid saves at one instant make one version, which holds until
+    the next version's instant. Saves of one instant that differ make a
+    version in conflict, without values. Versions are numbered on (id, instant)
+    alone, spread over all tasks however often one question is edited.
+    """
+    known = questions.select("id").distinct()
+    states = (
+        _valid(saves)
+        .join(known, "id", "left_semi")
+        .groupBy("id", "saved_at")
+        .agg(F.min(F.struct(*_VALUES)).alias("_low"), F.max(F.struct(*_VALUES)).alias("_high"))
+    )
+    agreed = F.col("_low") == F.col("_high")
+    places = number_within(states.select("id", "saved_at"), "id", "saved_at")
+    return states.join(places, ["id", "saved_at"]).select(
+        "id",
+        F.col("position").cast("int").alias("version"),
+        F.col("saved_at").alias("valid_from"),
+        F.col("following").alias("valid_to"),
+        (~agreed).alias("conflict"),
+        *[F.when(agreed, F.col(f"_low.{c}")).alias(c) for c in _VALUES],
     )
-    table = apply_updates(questions.select(*S.QUESTIONS.names), winners).drop("last_save_id")
-    inserted = actions.where(F.col("action") == "insert").select("id", "title", "body", "user_id")
-    return actions.select("save_id", "action", "id"), table.unionByName(inserted)
 
 
 def conflicting_saves(saves: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.operators import integrity as I
 from agora.operators import threads as T
 from agora.plans import forum, table
+from agora.session import fresh_dir
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +191,48 @@ members AS (
 SELECT id, min(member) AS cycle_id, CAST(count(DISTINCT member) AS INTEGER) AS cycle_length
 FROM members GROUP BY id
 """
+
+
+def clean_forum(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Reduce the forum to its largest consistent part; report ``table_name, id, cascaded`` of removed rows.
+
+    Writes the consistent tables to ``<out>/clean`` and the removed rows in full
+    to ``<out>/removed``; the input stays as it is.
+    """
+    tables = forum(spark, folder)
+    removed = I.removed_rows(tables)
+    clean, gone = I.split_forum(tables, removed)
+    out = out_dir or fresh_dir(spark, "clean_forum")
+    clean.write(f"{out}/clean")
+    gone.write(f"{out}/removed")
+    return removed
+
+
+# u, q and r hold the kept ids; lost replies spread down from broken ones.
+CLEAN_FORUM_SQL = """
+WITH RECURSIVE
+l AS (SELECT DISTINCT id, user_id, question_id FROM question_likes),
+u AS (SELECT id FROM users WHERE fname IS NOT NULL AND lname IS NOT NULL),
+q AS (SELECT id FROM questions WHERE title IS NOT NULL AND body IS NOT NULL AND user_id IN (FROM u)),
+lost AS (
+  SELECT id FROM replies
+  WHERE body IS NULL OR user_id NOT IN (FROM u) OR question_id NOT IN (FROM q)
+     OR reference_id NOT IN (SELECT id FROM replies)
+  UNION SELECT r.id FROM replies r JOIN lost ON r.reference_id = lost.id
+)
+SELECT 'users' AS table_name, id, false AS cascaded FROM users WHERE id NOT IN (FROM u)
+UNION ALL
+SELECT 'questions', id, title IS NOT NULL AND body IS NOT NULL AND user_id IN (SELECT id FROM users)
+FROM questions WHERE id NOT IN (FROM q)
+UNION ALL
+SELECT 'replies', id, body IS NOT NULL AND user_id IN (SELECT id FROM users)
+       AND question_id IN (SELECT id FROM questions)
+       AND (reference_id IS NULL OR reference_id IN (SELECT id FROM replies))
+FROM replies WHERE id IN (FROM lost)
+UNION ALL
+SELECT 'question_follows', id, user_id IN (SELECT id FROM users) AND question_id IN (SELECT id FROM questions)
+FROM question_follows WHERE user_id NOT IN (FROM u) OR question_id NOT IN (FROM q)
+UNION ALL
+SELECT 'question_likes', id, user_id IN (SELECT id FROM users) AND question_id IN (SELECT id FROM questions)
+FROM l WHERE user_id NOT IN (FROM u) OR question_id NOT IN (FROM q)
+"""

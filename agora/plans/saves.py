@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora import schema as S
 from agora.operators import saves as V
 from agora.plans import table
 from agora.session import fresh_dir
@@ -107,6 +108,46 @@ FROM c
 """
 
 
+def save_users_and_replies(
+    spark: SparkSession, folder: str, user_saves: DataFrame, reply_saves: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Save new and changed users and replies; report ``table_name, load_seq, action, id``.
+
+    The saves carry their table's columns and a unique ``load_seq``. Both
+    resulting tables are written to a new folder, never over the input.
+    """
+    out = out_dir or fresh_dir(spark, "save_users_and_replies")
+    reports = []
+    for name, saves in (("users", user_saves), ("replies", reply_saves)):
+        required = [c for c in S.required_columns(name) if c != "id"]
+        actions, result = V.save_records(table(spark, folder, name), saves, "load_seq", required)
+        write_table(result, out, name)
+        reports.append(actions.select(F.lit(name).alias("table_name"), "load_seq", "action", "id"))
+    return reports[0].unionByName(reports[1])
+
+
+def question_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved question's version history, to read or restore any past state."""
+    return V.question_versions(table(spark, folder, "questions"), table(spark, folder, "question_saves"))
+
+
+QUESTION_VERSIONS_SQL = """
+WITH v AS (
+  SELECT id, saved_at, count(DISTINCT {'t': title, 'b': body, 'u': user_id}) > 1 AS conflict,
+         min(title) AS title, min(body) AS body, min(user_id) AS user_id
+  FROM question_saves
+  WHERE id IN (SELECT id FROM questions) AND title IS NOT NULL AND body IS NOT NULL
+  GROUP BY id, saved_at
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, saved_at AS valid_from,
+       lead(saved_at) OVER w AS valid_to, conflict,
+       CASE WHEN NOT conflict THEN title END AS title,
+       CASE WHEN NOT conflict THEN body END AS body,
+       CASE WHEN NOT conflict THEN user_id END AS user_id
+FROM v WINDOW w AS (PARTITION BY id ORDER BY saved_at)
+"""
+
+
 def conflicting_saves(spark: SparkSession, folder: str) -> DataFrame:
     """Same-instant saves of one question with different values, for review."""
     return V.conflicting_saves(table(spark, folder, "question_saves"))

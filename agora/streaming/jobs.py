@@ -273,6 +273,52 @@ def stream_question_saves(
     return spark.read.parquet(f"{out}/questions")
 
 
+def stream_reply_notices(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``reply_id, recipient_id, question_id``: whom to tell of each reply, appended once.
+
+    The question's author is told as soon as the reply arrives. The author of
+    the reply answered is told once both replies are there, in whichever order
+    they come, unless told already as the question's author. Nobody is told of
+    their own reply. Each reply's ids stay in the state, as its parent or its answers
+    may come at any time.
+    """
+    out = out_dir or fresh_dir(spark, "stream_reply_notices")
+    users = table(spark, folder, "users").select(F.col("id").alias("recipient_id"))
+    askers = table(spark, folder, "questions").select(F.col("id").alias("question_id"), F.col("user_id").alias("asker"))
+
+    def replies() -> DataFrame:
+        return stream_table(spark, folder, "replies", max_files_per_trigger)
+
+    notice = ["reply_id", "recipient_id", "question_id"]
+    asked = (
+        replies()
+        .join(askers, "question_id")
+        .where("asker <> user_id")
+        .select(F.col("id").alias("reply_id"), F.col("asker").alias("recipient_id"), "question_id")
+    )
+    answers = (
+        replies()
+        .where("reference_id IS NOT NULL")
+        .join(askers, "question_id", "left")
+        .select(F.col("id").alias("reply_id"), "question_id", "reference_id", "user_id", "asker")
+    )
+    parents = replies().select(F.col("id").alias("parent_id"), F.col("user_id").alias("recipient_id"))
+    answered = answers.join(
+        parents,
+        F.expr("reference_id = parent_id AND recipient_id <> user_id AND NOT recipient_id <=> asker"),
+    )
+    notices = asked.select(*notice).unionByName(answered.select(*notice)).join(users, "recipient_id", "left_semi")
+    _run(notices.select(*notice), out, "append", changelog_sink(f"{out}/notices"))
+    return read_changelog(spark, f"{out}/notices", "reply_id bigint, recipient_id bigint, question_id bigint").drop(
+        "batch_id"
+    )
+
+
 # Final results of the streams, stated over the whole tables.
 STREAM_LIKE_COUNTS_SQL = """
 SELECT question_id, count(DISTINCT id) AS num_likes FROM question_likes GROUP BY question_id
@@ -309,3 +355,13 @@ FROM question_likes l
 WHERE l.user_id IS NULL OR l.user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
    OR l.question_id IS NULL OR l.question_id NOT IN (SELECT id FROM questions WHERE id IS NOT NULL)
 """
+
+STREAM_REPLY_NOTICES_SQL = """
+SELECT r.id AS reply_id, q.user_id AS recipient_id, r.question_id
+FROM replies r JOIN questions q ON q.id = r.question_id
+WHERE q.user_id <> r.user_id AND q.user_id IN (SELECT id FROM users)
+UNION
+SELECT r.id, p.user_id, r.question_id
+FROM replies r JOIN replies p ON p.id = r.reference_id
+WHERE p.user_id <> r.user_id AND p.user_id IN (SELECT id FROM users)
+"""

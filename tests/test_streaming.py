@@ -21,6 +21,7 @@ STREAMS = [
     (jobs.stream_top_liked, jobs.STREAM_TOP_LIKED_SQL),
     (jobs.stream_saves_per_hour, jobs.STREAM_SAVES_PER_HOUR_SQL),
     (jobs.stream_like_quarantine, jobs.STREAM_LIKE_QUARANTINE_SQL),
+    (jobs.stream_reply_notices, jobs.STREAM_REPLY_NOTICES_SQL),
 ]
 
 
@@ -55,8 +56,9 @@ def _copy_static(src_folder: str, dst_folder: str, tables: list[str]) -> None:
         (jobs.stream_like_quarantine, jobs.STREAM_LIKE_QUARANTINE_SQL, ["question_likes"], ["users", "questions"]),
         (jobs.stream_top_followed, jobs.STREAM_TOP_FOLLOWED_SQL, ["question_follows"], ["questions"]),
         (jobs.stream_top_liked, jobs.STREAM_TOP_LIKED_SQL, ["question_likes"], ["questions"]),
+        (jobs.stream_reply_notices, jobs.STREAM_REPLY_NOTICES_SQL, ["replies"], ["questions", "users"]),
     ],
-    ids=["like_counts", "saves_per_hour", "like_quarantine", "top_followed", "top_liked"],
+    ids=["like_counts", "saves_per_hour", "like_quarantine", "top_followed", "top_liked", "reply_notices"],
 )
 def test_stream_resumes_after_stop(spark, job, sql, streamed, static):
     source = sf_dir("sf0.01")
