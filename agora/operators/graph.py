@@ -81,6 +81,7 @@ def user_influence_rank(
     damping: float = 0.85,
     tolerance: float = 1e-5,
     checkpoint_every: int = 5,
+    edges_per_slice: int = 100_000,
 ) -> DataFrame:
     """``user_id, score``: PageRank over likes flowing from likers to authors.
 
@@ -88,6 +89,8 @@ def user_influence_rank(
     Scores sum to 1. Iterates until no score moves by more than ``tolerance``
     relative to itself; the remaining error is then within a few times that.
     Changes shrink by ``damping`` each round, so a factor below 1 always ends.
+    A user's edges are dealt to slices of about ``edges_per_slice``, each with its own
+    copy of the score, so even the most active user is spread over many tasks.
     """
     if not (0 <= damping < 1 and tolerance > 1e-12):
         raise ValueError("damping must be below 1 and tolerance above 1e-12")
@@ -97,19 +100,27 @@ def user_influence_rank(
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, score double")
     flow = like_flow(forum)
-    out_weight = flow.groupBy("src").agg(F.sum("weight").alias("_w"))
-    # Edges are stored bucketed on their source, so every round joins them
-    # with the scores without moving them; only scores and partial sums move.
+    out_weight = flow.groupBy("src").agg(
+        F.sum("weight").alias("_w"), F.ceil(F.count(F.lit(1)) / edges_per_slice).cast("int").alias("slices")
+    )
+    # Edges are stored bucketed on their source and slice, so every round joins
+    # them with the scores without moving them; only scores and partial sums move.
     edges = bucketed_table(
-        flow.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")),
-        "src",
+        flow.join(out_weight, "src").select(
+            "src",
+            (F.pmod(F.xxhash64("dst"), "slices") + 1).cast("int").alias("slice"),
+            "dst",
+            (F.col("weight") / F.col("_w")).alias("p"),
+        ),
+        ["src", "slice"],
         "rank-edges",
     )
-    senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
+    senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"), "slices")
     scores = checkpoint(
         nodes.join(senders, "node", "left").select(
             "node",
             F.coalesce("dangling", F.lit(True)).alias("dangling"),
+            "slices",
             F.lit(1.0 / n).alias("score"),
         )
     )
@@ -117,8 +128,11 @@ def user_influence_rank(
     dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     previous = None
     for round_no in count(1):
+        copies = scores.where("NOT dangling").select(
+            F.col("node").alias("src"), F.explode(F.sequence(F.lit(1), "slices")).alias("slice"), "score"
+        )
         received = (
-            edges.join(scores.select(F.col("node").alias("src"), "score"), "src")
+            edges.join(copies, ["src", "slice"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         )
@@ -126,6 +140,7 @@ def user_influence_rank(
         fresh = scores.join(received, "node", "left").select(
             "node",
             "dangling",
+            "slices",
             (F.lit(spread) + damping * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,11 +61,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bucketed_table(df: DataFrame, key: str, label: str) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``key`` in the shared folder and read it back.
+def bucketed_table(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``keys`` in the shared folder and read it back.
 
     The table is stored as ``spark.sql.shuffle.partitions`` buckets, so joins
-    and groupings on ``key`` read it as already hash-partitioned: an
+    and groupings on ``keys`` read it as already hash-partitioned: an
     iterative job joins it round after round without shuffling it again, and a
     lost executor re-reads its files rather than replaying the plan that
     built it.
@@ -77,7 +78,7 @@ def bucketed_table(df: DataFrame, key: str, label: str) -> DataFrame:
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", fresh_dir(spark, label)).saveAsTable(name)
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", fresh_dir(spark, label)).saveAsTable(name)
     opened = spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return opened

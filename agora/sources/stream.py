@@ -71,3 +71,57 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """The finished versions of a table kept by :func:`upsert_sink`, in order."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in fs.globStatus(done) or [])
+
+
+def versions_sink(path: str, build: Callable[[DataFrame, int], DataFrame]):
+    """A ``foreachBatch`` function writing ``build(batch, batch_id)`` as the table's next version.
+
+    Each version is a whole table in a folder of its own, so readers always find a
+    complete one. A replayed batch writes its version again. Of the versions of
+    one run, the last two stay, so that a reader can finish with the one before.
+    """
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch, batch_id).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        written.append(batch_id)
+        if len(written) > 2:
+            sc = batch.sparkSession.sparkContext
+            old = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/version={written.pop(0)}")
+            old.getFileSystem(sc._jsc.hadoopConfiguration()).delete(old, True)
+
+    return write
+
+
+def upsert_sink(path: str, keys: Sequence[str]):
+    """A ``foreachBatch`` function that keeps a table with one row per key current.
+
+    A batch's rows replace the stored rows of the same keys. Read the table with
+    :func:`read_current`.
+    """
+
+    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        before = [v for v in _complete_versions(spark, path) if v < batch_id]
+        if not before:
+            return batch
+        stored = spark.read.parquet(f"{path}/version={before[-1]}").withColumn("batch_id", F.lit(0))
+        return latest_per_key(stored.unionByName(batch.withColumn("batch_id", F.lit(1))), keys)
+
+    return versions_sink(path, merged)
+
+
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest complete version of a table kept by :func:`upsert_sink`; empty before the first."""
+    versions = _complete_versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")

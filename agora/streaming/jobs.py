@@ -18,10 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.ordering import top_n
+from agora.functions.ordering import largest_id, top_n
 from agora.plans import table
 from agora.session import fresh_dir
-from agora.sources.stream import changelog_sink, latest_per_key, read_changelog, stream_table
+from agora.sources.stream import (
+    changelog_sink,
+    latest_per_key,
+    read_changelog,
+    read_current,
+    stream_table,
+    upsert_sink,
+    versions_sink,
+)
 
 # Save rows arrive up to three days late; the margin keeps rows exactly at the
 # limit inside the watermark.
@@ -45,13 +53,15 @@ def stream_like_counts(
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """``question_id, num_likes`` from likes read as a stream; copies of an id count once."""
+    """``question_id, num_likes`` from likes read as a stream; copies of an id count once.
+
+    Every batch brings the counts table under ``<out>/counts`` up to date.
+    """
     out = out_dir or fresh_dir(spark, "stream_like_counts")
     likes = stream_table(spark, folder, "question_likes", max_files_per_trigger)
     counts = likes.dropDuplicates(["id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
-    _run(counts, out, "update", changelog_sink(f"{out}/counts"))
-    changes = read_changelog(spark, f"{out}/counts", "question_id bigint, num_likes bigint")
-    return latest_per_key(changes, ["question_id"])
+    _run(counts, out, "update", upsert_sink(f"{out}/counts", ["question_id"]))
+    return read_current(spark, f"{out}/counts", "question_id bigint, num_likes bigint")
 
 
 def stream_top_followed(
@@ -183,6 +193,45 @@ def stream_like_quarantine(
     return quarantined.drop("batch_id")
 
 
+_SAVE_TARGETS = (
+    "is_insert boolean, target bigint, h_title string, h_body string, h_user bigint, "
+    "l_title string, l_body string, l_user bigint, save_id bigint"
+)
+
+
+def _with_saves(base: DataFrame, current: DataFrame) -> DataFrame:
+    """Questions with the settled saves of each target applied and new ones added."""
+    top = largest_id(base)
+    agreed = (
+        F.col("h_title").eqNullSafe(F.col("l_title"))
+        & F.col("h_body").eqNullSafe(F.col("l_body"))
+        & F.col("h_user").eqNullSafe(F.col("l_user"))
+    )
+    updates = current.where(~F.col("is_insert") & agreed).select(
+        F.col("target").alias("id"),
+        F.col("h_title").alias("_t"),
+        F.col("h_body").alias("_b"),
+        F.col("h_user").alias("_u"),
+    )
+    kept = base.select("id", "title", "body", "user_id").join(updates, "id", "left")
+    hit = F.col("_t").isNotNull()
+    existing = kept.select(
+        "id",
+        F.lit(None).cast("bigint").alias("created_by"),
+        F.when(hit, F.col("_t")).otherwise(F.col("title")).alias("title"),
+        F.when(hit, F.col("_b")).otherwise(F.col("body")).alias("body"),
+        F.when(hit, F.col("_u")).otherwise(F.col("user_id")).alias("user_id"),
+    )
+    inserted = current.where(F.col("is_insert")).select(
+        (F.col("target") + top).alias("id"),
+        F.col("target").alias("created_by"),
+        F.col("h_title").alias("title"),
+        F.col("h_body").alias("body"),
+        F.col("h_user").alias("user_id"),
+    )
+    return existing.unionByName(inserted)
+
+
 def stream_question_saves(
     spark: SparkSession,
     folder: str,
@@ -204,7 +253,6 @@ def stream_question_saves(
     """
     out = out_dir or fresh_dir(spark, "stream_question_saves")
     base = table(spark, folder, "questions")
-    top = base.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     saves = stream_table(spark, folder, "question_saves", max_files_per_trigger)
     valid = saves.where(F.col("title").isNotNull() & F.col("body").isNotNull())
     keyed = valid.select(
@@ -233,44 +281,19 @@ def stream_question_saves(
         F.col("low.user_id").alias("l_user"),
         F.col("first.save_id").alias("save_id"),
     )
-    _run(flat, out, "update", changelog_sink(f"{out}/targets"))
-    changes = read_changelog(
-        spark,
-        f"{out}/targets",
-        "is_insert boolean, target bigint, h_title string, h_body string, h_user bigint, "
-        "l_title string, l_body string, l_user bigint, save_id bigint",
-    )
-    current = latest_per_key(changes, ["is_insert", "target"])
-    agreed = (
-        F.col("h_title").eqNullSafe(F.col("l_title"))
-        & F.col("h_body").eqNullSafe(F.col("l_body"))
-        & F.col("h_user").eqNullSafe(F.col("l_user"))
-    )
-    updates = current.where(~F.col("is_insert") & agreed).select(
-        F.col("target").alias("id"),
-        F.col("h_title").alias("_t"),
-        F.col("h_body").alias("_b"),
-        F.col("h_user").alias("_u"),
-    )
-    kept = base.select("id", "title", "body", "user_id").join(updates, "id", "left")
-    hit = F.col("_t").isNotNull()
-    existing = kept.select(
-        "id",
-        F.lit(None).cast("bigint").alias("created_by"),
-        F.when(hit, F.col("_t")).otherwise(F.col("title")).alias("title"),
-        F.when(hit, F.col("_b")).otherwise(F.col("body")).alias("body"),
-        F.when(hit, F.col("_u")).otherwise(F.col("user_id")).alias("user_id"),
-    )
-    inserted = current.where(F.col("is_insert")).select(
-        (F.col("target") + F.lit(top)).alias("id"),
-        F.col("target").alias("created_by"),
-        F.col("h_title").alias("title"),
-        F.col("h_body").alias("body"),
-        F.col("h_user").alias("user_id"),
-    )
-    result = existing.unionByName(inserted)
-    result.write.mode("overwrite").parquet(f"{out}/questions")
-    return spark.read.parquet(f"{out}/questions")
+    save_targets = upsert_sink(f"{out}/targets", ["is_insert", "target"])
+
+    def current(_batch: DataFrame | None = None, _batch_id: int | None = None) -> DataFrame:
+        return _with_saves(base, read_current(spark, f"{out}/targets", _SAVE_TARGETS))
+
+    save_questions = versions_sink(f"{out}/questions", current)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        save_targets(batch, batch_id)
+        save_questions(batch, batch_id)
+
+    _run(flat, out, "update", save)
+    return current()
 
 
 def stream_reply_notices(

@@ -52,6 +52,14 @@ def test_influence_rank_matches_power_iteration(spark, folder):
         assert abs(got[u] - s[i]) <= 1e-3 * s[i]
 
 
+def test_influence_rank_is_the_same_with_sliced_users(spark, folder):
+    forum = Forum.read(spark, folder)
+    whole = {r.user_id: r.score for r in G.user_influence_rank(forum).collect()}
+    sliced = {r.user_id: r.score for r in G.user_influence_rank(forum, edges_per_slice=2).collect()}
+    assert whole.keys() == sliced.keys()
+    assert all(abs(sliced[u] - score) <= 1e-9 for u, score in whole.items())
+
+
 def test_components_cover_every_user_and_are_closed(spark, folder):
     forum = Forum.read(spark, folder)
     comp = G.user_interaction_components(forum)

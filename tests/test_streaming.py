@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from agora.operators.saves import apply_saves
 from agora.sources.forum import read_table
+from agora.sources.stream import read_current
 from agora.streaming import jobs
 from tests.compare import duck, same_rows
 from tests.conftest import sf_dir
@@ -93,3 +94,18 @@ def test_stream_question_saves_equals_batch_application(spark):
         new_stream.select("created_by", "title", "body", "user_id").collect(), inserted_batch.collect()
     )
     assert ok, why
+
+
+def test_stored_tables_are_current_after_every_batch(spark):
+    source = sf_dir("sf0.01")
+    inputs = tempfile.mkdtemp(prefix="agora-stream-in-")
+    out = tempfile.mkdtemp(prefix="agora-stream-out-")
+    _copy_static(source, inputs, ["questions"])
+    _split_copy(source, inputs, ["question_saves", "question_likes"], parts=4, upto=4)
+    saved = jobs.stream_question_saves(spark, inputs, out_dir=f"{out}/saves", max_files_per_trigger=1)
+    counts = jobs.stream_like_counts(spark, inputs, out_dir=f"{out}/likes", max_files_per_trigger=1)
+    for result, path in ((saved, f"{out}/saves/questions"), (counts, f"{out}/likes/counts")):
+        assert sorted(os.listdir(path)) == ["version=2", "version=3"]
+        stored = read_current(spark, path, result.schema.simpleString()[7:-1].replace(":", " "))
+        ok, why = same_rows(stored.collect(), result.collect())
+        assert ok, why
