@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -45,3 +46,9 @@ def distinct_likes(likes: DataFrame) -> DataFrame:
 def distinct_saves(saves: DataFrame) -> DataFrame:
     """One row per save event; a save delivered twice is the same save."""
     return saves.dropDuplicates(["save_id"])
+
+
+def digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of the columns' values: compares long rows without moving their texts."""
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*columns), exact), 256)

@@ -170,14 +170,20 @@ def split_forum(forum: Forum, removed: DataFrame) -> tuple[Forum, Forum]:
 
 
 class IntegrityError(ValueError):
-    """Raised by :func:`require_valid` when a table breaks the forum's rules."""
+    """Raised by :func:`require_valid_loads` when loaded rows break the forum's rules."""
 
 
-def require_valid(forum: Forum, sample: int = 20) -> None:
-    """Fail with a few example violations if the forum breaks any rule."""
-    examples = validate_forum(forum).limit(sample).collect()
+def require_valid_loads(violations: DataFrame, report: DataFrame, sample: int = 20) -> None:
+    """Fail with a few examples if a row that a load added breaks a rule.
+
+    ``violations`` comes from :func:`validate_forum` over the loaded forum and
+    ``report`` names the load table and new id of each row.
+    """
+    tables = F.create_map(*[F.lit(name) for pair in S.LOADED_TABLES.items() for name in pair])
+    added = report.where(F.col("new_id").isNotNull()).select(
+        tables[F.col("source")].alias("table_name"), F.col("new_id").alias("id")
+    )
+    examples = violations.join(added, ["table_name", "id"], "left_semi").limit(sample).collect()
     if examples:
-        shown = ", ".join(
-            f"{r.table_name}.{r.column_name} {r.rule} id={r.id}" for r in examples
-        )
-        raise IntegrityError(f"forum breaks its rules: {shown}")
+        shown = ", ".join(f"{r.table_name}.{r.column_name} {r.rule} id={r.id}" for r in examples)
+        raise IntegrityError(f"loaded rows break the forum's rules: {shown}")

@@ -5,9 +5,10 @@ its ``save_id``: a row delivered twice counts once. Saves with a NULL title or
 body are invalid. A save with NULL ``id`` inserts a new question; a save with an
 id updates that question if it exists and changes nothing otherwise.
 
-Per question, the latest valid save wins. The latest time is a grouped
-maximum joined back on (id, saved_at), and the tie test compares the smallest
-and largest value tuple of the saves at that time, so a question edited very
+Per question, the latest valid save wins. It is found from ids, times and a
+digest of the values alone; only the winners' texts are fetched. The latest time
+is a grouped maximum joined back on (id, saved_at), and the tie test compares the
+smallest and largest digest of the saves at that time, so a question edited very
 often is a grouping key with partial aggregation, never one task's window.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.functions.keys import distinct_saves
+from agora.functions.keys import digest, distinct_saves
 from agora.functions.ordering import largest_id, number_rows, number_within
 from agora.session import checkpoint
 
@@ -42,15 +43,15 @@ def inserts(questions: DataFrame, saves: DataFrame) -> DataFrame:
     Valid inserts get ids after the largest question id, in (saved_at, save_id)
     order.
     """
-    new = distinct_saves(saves).where(F.col("id").isNull()).drop("id")
+    new = saves.where(F.col("id").isNull()).drop("id")
     numbered = number_rows(
-        _valid(new).select("save_id", "saved_at"),
+        distinct_saves(_valid(new).select("save_id", "saved_at")),
         ["saved_at", "save_id"],
         name="id",
         start=largest_id(questions),
         bound_by=saves,
     )
-    return new.join(numbered.select("save_id", "id"), "save_id", "left").select(
+    return distinct_saves(new).join(numbered.select("save_id", "id"), "save_id", "left").select(
         "save_id", "id", "title", "body", "user_id"
     )
 
@@ -65,26 +66,29 @@ class Updates:
 
 def updates(questions: DataFrame, saves: DataFrame) -> Updates:
     """The latest valid save of each existing question, unless tied with other values."""
-    with_id = distinct_saves(saves).where(F.col("id").isNotNull())
+    valid_save = F.col("title").isNotNull() & F.col("body").isNotNull()
+    heads = checkpoint(
+        distinct_saves(
+            saves.where(F.col("id").isNotNull()).select(
+                "save_id", "id", "saved_at", F.when(valid_save, digest(_VALUES)).alias("values")
+            )
+        )
+    )
     known = questions.select("id").where(F.col("id").isNotNull()).distinct()
-    valid = _valid(with_id).join(known, "id", "left_semi")
+    complete = heads.where(F.col("values").isNotNull())
+    valid = complete.join(known, "id", "left_semi")
     latest = valid.groupBy("id").agg(F.max("saved_at").alias("saved_at"))
     at_latest = valid.join(latest, ["id", "saved_at"], "left_semi")
     decision = at_latest.groupBy("id").agg(
-        F.min(F.struct(*_VALUES)).alias("_low"),
-        F.max(F.struct(*_VALUES)).alias("_high"),
-        F.min("save_id").alias("save_id"),
-    )
-    winners = decision.where(F.col("_low") == F.col("_high")).select(
-        "id", "_low.title", "_low.body", "_low.user_id", "save_id"
-    )
-    tied_ids = decision.where(F.col("_low") != F.col("_high")).select("id")
-    invalid = with_id.where(F.col("title").isNull() | F.col("body").isNull()).select(
-        "save_id", "id", F.lit(INVALID).alias("reason")
+        (F.min("values") == F.max("values")).alias("agreed"), F.min("save_id").alias("save_id")
     )
-    unknown = _valid(with_id).join(known, "id", "left_anti").select(
-        "save_id", "id", F.lit(UNKNOWN_ID).alias("reason")
+    winning = decision.where("agreed").select("save_id")
+    winners = distinct_saves(saves.join(winning, "save_id", "left_semi")).select(
+        "id", "title", "body", "user_id", "save_id"
     )
+    invalid = heads.where(F.col("values").isNull()).select("save_id", "id", F.lit(INVALID).alias("reason"))
+    unknown = complete.join(known, "id", "left_anti").select("save_id", "id", F.lit(UNKNOWN_ID).alias("reason"))
+    tied_ids = decision.where("NOT agreed").select("id")
     tied = at_latest.join(tied_ids, "id", "left_semi").select("save_id", "id", F.lit(TIED).alias("reason"))
     return Updates(winners=winners, ignored=invalid.unionByName(unknown).unionByName(tied))
 
@@ -137,7 +141,8 @@ def save_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Save one unordered batch of new and changed rows into any table with an ``id``.
 
-    ``saves`` carries the table's columns and a unique ``order`` column. Returns
+    ``saves`` carries the table's columns and an ``order`` column that names a
+    save; copies of a save count once. Returns
     ``(actions, table)``: ``order, action, id`` per save, and the table with the
     saves applied. The first rule that holds gives a save's action:
 
@@ -150,13 +155,14 @@ def save_records(
     The actions are stored before use, so both results read the same decisions.
     """
     columns = table.columns
-    values = F.struct(*[c for c in columns if c != "id"])
+    values = digest([c for c in columns if c != "id"])
     incomplete = reduce(Column.__or__, [F.col(c).isNull() for c in required])
     known = table.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     disputed = (
         saves.where(~incomplete & F.col("id").isNotNull())
+        .select("id", values.alias("_values"))
         .groupBy("id")
-        .agg((F.min(values) != F.max(values)).alias("_disputed"))
+        .agg((F.min("_values") != F.max("_values")).alias("_disputed"))
         .where("_disputed")
     )
     action = (
@@ -168,12 +174,13 @@ def save_records(
     )
     decided = (
         saves.select(order, "id", incomplete.alias("_incomplete"))
+        .distinct()
         .join(known, "id", "left")
         .join(disputed, "id", "left")
         .select(order, action.alias("action"), "id")
     )
     new_ids = number_rows(
-        saves.where(~incomplete & F.col("id").isNull()).select(order),
+        saves.where(~incomplete & F.col("id").isNull()).select(order).distinct(),
         [order],
         name="_new_id",
         start=largest_id(table),
@@ -196,7 +203,7 @@ def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataF
     rules of :func:`save_records`.
     """
     return save_records(
-        questions.select(*S.QUESTIONS.names), distinct_saves(saves), order="save_id", required=["title", "body"]
+        questions.select(*S.QUESTIONS.names), saves, order="save_id", required=["title", "body"]
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators import ingest as I
-from agora.operators.integrity import validate_forum
+from agora.operators.integrity import require_valid_loads, validate_forum
 from agora.plans import table
 from agora.session import fresh_dir
 from agora.sources.forum import Forum, read_table, reset_tables, table_path, write_table
@@ -210,13 +210,15 @@ def _batches(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in S.LOAD_SCHEMAS}
 
 
-def _write_loaded(new_forum: Forum, rejected: DataFrame, out: str, mode: str = "errorifexists") -> None:
+def _write_loaded(new_forum: Forum, report: DataFrame, rejected: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Validate, then write the forum tables and the rejected load rows.
 
-    The validation report is written first, beside the tables, so a reader can
-    refuse a generation whose rules are broken before switching to it.
+    Violations are written first, beside the tables. Faults that the forum had
+    before don't stop a load, but one in a loaded row does, before any table is written.
     """
-    validate_forum(new_forum).write.mode(mode).parquet(table_path(out, "violations"))
+    path = table_path(out, "violations")
+    validate_forum(new_forum).write.mode(mode).parquet(path)
+    require_valid_loads(new_forum.users.sparkSession.read.parquet(path), report)
     new_forum.write(out, mode)
     rejected.write.mode(mode).parquet(table_path(out, "rejected_loads"))
 
@@ -231,7 +233,7 @@ def load_forum_batches(spark: SparkSession, folder: str, out_dir: str | None = N
     current = Forum.read(spark, folder)
     new_forum, report, rejected = I.load_all_batches(current, _batches(spark, folder))
     out = out_dir or fresh_dir(spark, "load_forum")
-    _write_loaded(new_forum, rejected, out)
+    _write_loaded(new_forum, report, rejected, out)
     return report
 
 
@@ -248,5 +250,5 @@ def seed_forum_from_scratch(spark: SparkSession, folder: str, out_dir: str | Non
     new_forum, report, rejected = I.load_all_batches(empty, _batches(spark, folder))
     # The empty tables were created by this run, and the load reads in-memory
     # empty tables, so writing over them reads nothing it replaces.
-    _write_loaded(new_forum, rejected, out, mode="overwrite")
+    _write_loaded(new_forum, report, rejected, out, mode="overwrite")
     return report

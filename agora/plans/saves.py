@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from agora import schema as S
 from agora.operators import saves as V
 from agora.plans import table
-from agora.session import fresh_dir
+from agora.session import checkpoint, fresh_dir
 from agora.sources.forum import table_path, write_table
 
 
 def save_insert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Insert the log's new questions; report ``save_id, id, title, body, user_id``."""
     questions = table(spark, folder, "questions")
-    ins = V.inserts(questions, table(spark, folder, "question_saves"))
+    ins = checkpoint(V.inserts(questions, table(spark, folder, "question_saves")))
     out = out_dir or fresh_dir(spark, "save_insert")
     added = ins.where(F.col("id").isNotNull()).select("id", "title", "body", "user_id")
     write_table(questions.unionByName(added), out, "questions")
@@ -34,10 +34,10 @@ SELECT s.save_id, ok.id, s.title, s.body, s.user_id FROM s LEFT JOIN ok USING (s
 def save_update(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite existing questions with their latest save; report the updated rows."""
     questions = table(spark, folder, "questions")
-    upd = V.updates(questions, table(spark, folder, "question_saves"))
+    winners = checkpoint(V.updates(questions, table(spark, folder, "question_saves")).winners)
     out = out_dir or fresh_dir(spark, "save_update")
-    write_table(V.apply_updates(questions, upd.winners), out, "questions")
-    return upd.winners.select("id", "title", "body", "user_id", "save_id")
+    write_table(V.apply_updates(questions, winners), out, "questions")
+    return winners
 
 
 _LATEST_VALID = """
@@ -59,7 +59,7 @@ def apply_question_saves(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "apply_saves")
     applied.questions.write.parquet(table_path(out, "questions"))
     applied.ignored.write.parquet(table_path(out, "ignored_saves"))
-    return applied.questions
+    return spark.read.parquet(table_path(out, "questions"))
 
 
 APPLY_QUESTION_SAVES_SQL = _LATEST_VALID + """,

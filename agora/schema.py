@@ -94,6 +94,15 @@ LOAD_SCHEMAS: dict[str, StructType] = {
     "like_loads": LIKE_LOADS,
 }
 
+# The forum table that each load batch adds rows to.
+LOADED_TABLES: dict[str, str] = {
+    "user_loads": "users",
+    "question_loads": "questions",
+    "follow_loads": "question_follows",
+    "reply_loads": "replies",
+    "like_loads": "question_likes",
+}
+
 QUESTION_SAVES = _schema(
     ("save_id", LongType()),
     ("id", LongType()),

@@ -23,7 +23,6 @@ from agora.plans import table
 from agora.session import fresh_dir
 from agora.sources.stream import (
     changelog_sink,
-    latest_per_key,
     read_changelog,
     read_current,
     stream_table,
@@ -77,14 +76,12 @@ def stream_top_followed(
     follows = stream_table(spark, folder, "question_follows", max_files_per_trigger)
     counts = follows.groupBy(F.col("question_id").alias("id")).agg(F.count(F.lit(1)).alias("num_follows"))
 
-    def publish(all_counts: DataFrame) -> DataFrame:
+    def publish(all_counts: DataFrame, _batch_id: int) -> DataFrame:
         ranked = top_n(all_counts.join(questions, "id"), [F.desc("num_follows"), F.asc("id")], n)
         return ranked.select("position", "id", "title", "num_follows")
 
-    _run(counts, out, "complete", changelog_sink(f"{out}/top", publish))
-    changes = read_changelog(spark, f"{out}/top", "position int, id bigint, title string, num_follows bigint")
-    last = changes.agg(F.max("batch_id")).scalar()
-    return changes.where(F.col("batch_id") == last).drop("batch_id")
+    _run(counts, out, "complete", versions_sink(f"{out}/top", publish))
+    return read_current(spark, f"{out}/top", "position int, id bigint, title string, num_follows bigint")
 
 
 def stream_top_liked(
@@ -102,14 +99,12 @@ def stream_top_liked(
         F.count(F.lit(1)).alias("num_likes")
     )
 
-    def publish(all_counts: DataFrame) -> DataFrame:
+    def publish(all_counts: DataFrame, _batch_id: int) -> DataFrame:
         ranked = top_n(all_counts.join(questions, "id"), [F.desc("num_likes"), F.asc("id")], n)
         return ranked.select("position", "id", "title", "num_likes")
 
-    _run(counts, out, "complete", changelog_sink(f"{out}/top", publish))
-    changes = read_changelog(spark, f"{out}/top", "position int, id bigint, title string, num_likes bigint")
-    last = changes.agg(F.max("batch_id")).scalar()
-    return changes.where(F.col("batch_id") == last).drop("batch_id")
+    _run(counts, out, "complete", versions_sink(f"{out}/top", publish))
+    return read_current(spark, f"{out}/top", "position int, id bigint, title string, num_likes bigint")
 
 
 def stream_saves_per_hour(
@@ -133,10 +128,9 @@ def stream_saves_per_hour(
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), "id", "n")
     )
-    _run(per_key, out, "update", changelog_sink(f"{out}/hour_question"))
-    changes = read_changelog(spark, f"{out}/hour_question", "window_start timestamp, id bigint, n bigint")
-    # Grouping keeps the NULL id (inserts) as a key of its own.
-    current = latest_per_key(changes, ["window_start", "id"])
+    # Inserts share the NULL id, which the stored table keeps as a key of its own.
+    _run(per_key, out, "update", upsert_sink(f"{out}/hour_question", ["window_start", "id"]))
+    current = read_current(spark, f"{out}/hour_question", "window_start timestamp, id bigint, n bigint")
     return current.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("num_saves"),
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("num_inserts"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import tempfile
 
@@ -9,9 +10,15 @@ import pytest
 
 from agora import schema as S
 from agora.functions.ordering import number_within
-from agora.operators.integrity import removed_rows, split_forum, validate_forum
+from agora.operators.integrity import (
+    IntegrityError,
+    removed_rows,
+    require_valid_loads,
+    split_forum,
+    validate_forum,
+)
 from agora.operators.pages import question_pages
-from agora.operators.saves import save_records
+from agora.operators.saves import apply_saves, save_records
 from agora.operators.search import search_questions
 from agora.plans.integrity import clean_forum
 from agora.sources.forum import Forum
@@ -159,3 +166,42 @@ def test_saving_rows_of_any_table(spark):
         (6, "New", "One"),
         (7, "New", "Two"),
     ]
+
+
+def test_a_broken_loaded_row_stops_a_load_but_older_faults_do_not(spark):
+    violations = spark.createDataFrame(
+        [("replies", "body", "not_null", 3), ("question_likes", "user_id", "foreign_key", 7)],
+        "table_name string, column_name string, rule string, id bigint",
+    )
+    schema = "source string, load_seq bigint, new_id bigint, reason string"
+    sound = [("reply_loads", 1, 7, None), ("like_loads", 1, 3, None), ("like_loads", 2, None, "unknown_user")]
+    require_valid_loads(violations, spark.createDataFrame(sound, schema))
+    with pytest.raises(IntegrityError, match="question_likes.user_id foreign_key id=7"):
+        require_valid_loads(violations, spark.createDataFrame([*sound, ("like_loads", 3, 7, None)], schema))
+
+
+def test_latest_saves_win_unless_they_differ(spark):
+    questions = _table(spark, "questions", [(1, "a", "b", 1), (2, "c", None, 1), (3, "d", "e", 1)])
+    day = [datetime.datetime(2026, 1, d) for d in range(1, 5)]
+    rows = [
+        (10, 1, "old", "x", 1, day[0]),
+        (12, 1, "new", "x", 2, day[2]),
+        (11, 1, "new", "x", 2, day[2]),
+        (13, 1, None, "x", 2, day[3]),
+        (14, 2, "one", "x", 1, day[1]),
+        (15, 2, "two", "x", 1, day[1]),
+        (16, 9, "none", "x", 1, day[1]),
+        (17, None, "added", "x", 1, day[1]),
+        (18, None, "refused", None, 1, day[1]),
+    ]
+    saves = spark.createDataFrame(rows + rows, S.QUESTION_SAVES)  # every save was delivered twice
+    applied = apply_saves(questions, saves)
+    assert sorted(map(tuple, applied.questions.collect())) == [
+        (1, "new", "x", 2, 11),
+        (2, "c", None, 1, None),
+        (3, "d", "e", 1, None),
+        (4, "added", "x", 1, 17),
+    ]
+    assert sorted((r.save_id, r.reason) for r in applied.ignored.collect()) == [
+        (13, "invalid"), (14, "tied"), (15, "tied"), (16, "unknown_id"), (18, "invalid"),
+    ]
