@@ -210,7 +210,9 @@ def _batches(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in S.LOAD_SCHEMAS}
 
 
-def _write_loaded(new_forum: Forum, report: DataFrame, rejected: DataFrame, out: str, mode: str = "errorifexists") -> None:
+def _write_loaded(
+    new_forum: Forum, report: DataFrame, rejected: DataFrame, out: str, mode: str = "errorifexists"
+) -> None:
     """Validate, then write the forum tables and the rejected load rows.
 
     Violations are written first, beside the tables. Faults that the forum had

@@ -151,12 +151,3 @@ def required_columns(table: str) -> list[str]:
         for f in FORUM_SCHEMAS[table].fields
         if (table, f.name) not in NULLABLE_COLUMNS
     ]
-
-
-# Output schema of load reports and rejected-row tables.
-LOAD_REPORT = _schema(
-    ("source", StringType()),
-    ("load_seq", LongType()),
-    ("new_id", LongType()),
-    ("reason", StringType()),
-)

@@ -1,10 +1,10 @@
-"""Streaming sources and an idempotent, replayable changelog sink.
+"""Streaming sources and sinks that stay right when a batch is replayed.
 
-A forum table is read as a stream of its Parquet files. The changelog sink
-writes each micro-batch to its own ``batch_id=<n>`` folder, replacing that
-folder if the batch is replayed after a failure, so a restarted query never
-duplicates or loses a batch. Readers take, per key, the row of the latest
-batch.
+A forum table is read as a stream of its Parquet files. The changelog sink keeps
+every micro-batch in its own ``batch_id=<n>`` folder. The other sinks write a
+table's next version with each batch, and readers take the latest complete one.
+A batch replayed after a failure replaces what it wrote before, so a restarted
+query never duplicates or loses a batch.
 """
 
 from __future__ import annotations
@@ -49,12 +49,11 @@ def stream_table(
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
 
 
-def changelog_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def changelog_sink(path: str):
     """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the forum's append-only tables.
 
 Each job reads a table as a stream, keeps its state in the query checkpoint
-under ``out_dir`` and writes results through the replayable changelog sink of
+under ``out_dir`` and writes results through the replayable sinks of
 :mod:`agora.sources.stream`. Running a job again with the same ``out_dir``
 resumes where it stopped: new files are read, nothing is counted twice. The
 job runs until it has caught up (``availableNow``) and returns the current
