@@ -208,3 +208,22 @@ def test_licences_match_whole_texts_in_any_typography(spark):
     found = {r.doc_id: (r.whole_license, r.notices) for r in licenses.scan_licenses(table(spark, texts), known).collect()}
     assert found[7][0] == "ISC" and found[8] == (None, []) and found[9] == (None, ["MIT"])
     assert all(found[i] == (None, []) for i in range(7))
+
+
+def test_documents_that_are_whole_licences(spark):
+    full = {file.stem: file.read_text("utf-8") for file in licenses.FULL_TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT", "MPL-2.0"} <= set(full)
+    expected = sorted(full.items())
+    expected += [
+        ("MIT", "The MIT License (MIT)\n\nCopyright Someone, Inc.\n\n" + " ".join(full["MIT"].split())),
+        ("BSD-3-Clause", "Copyright 2020 Someone\n" + full["BSD-3-Clause"].replace("the University", "Some Firm").replace("THE REGENTS", "SOME FIRM")),
+        ("Apache-2.0", full["Apache-2.0"].split("   APPENDIX")[0]),
+        ("Apache-2.0", full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+        ("GPL-3.0", full["GPL-3.0"].replace("https:", "http:")),
+        (None, "We chose this licence:\n" + full["MIT"]),
+        (None, full["GPL-2.0"][:9000]),
+    ]
+    documents = table(spark, [text for _, text in expected])
+    known = spark.createDataFrame(licenses.known_licenses(), "license string, text string")
+    found = {r.doc_id: r.whole_license for r in licenses.scan_licenses(documents, known).collect()}
+    assert [found[i] for i in range(len(expected))] == [name for name, _ in expected]
