@@ -41,18 +41,27 @@ SIDE_NAMES = {
     "notice", "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that, in one name with those, tell how a whole page is laid out, as in ``has-sidebar``.
+LAYOUT_NAMES = {"has", "no", "with", "without"}
 
-#: Kinds of surroundings: the innermost element that tells, if any.
-SIDE, UNKNOWN, MAIN = -1, 0, 1
+#: Kinds of surroundings: the innermost element that tells, if any. A frame counts as a
+#: side part, but may hold the article, as forms around whole pages do.
+FRAME, SIDE, UNKNOWN, MAIN = -2, -1, 0, 1
 
 
 def _kind(tag: str, attributes: str, around: int) -> int:
+    """Surroundings inside an element, given those outside.
+
+    Articles within side parts are comments or teasers and stay side parts. The
+    ``main`` element never belongs to one, so what is around it is a frame.
+    """
     names = [x for found in _NAMES.findall(attributes) for x in "".join(found).lower().split()] if attributes else []
-    if tag not in ARTICLE and tag != "body":
-        names = [x for name in names for x in re.split(r"[-_]+", name)]
-    if tag in PAGE_PARTS or (tag == "header" and around != MAIN) or SIDE_NAMES.intersection(names):
-        return SIDE
-    return MAIN if tag in ARTICLE else around
+    words = [{name} if tag in ARTICLE or tag == "body" else set(re.split(r"[-_]+", name)) for name in names]
+    telling = [x for x in words if x & SIDE_NAMES]
+    if tag in PAGE_PARTS or (tag == "header" and around != MAIN) or telling:
+        frame = tag == "body" or (tag not in PAGE_PARTS - {"form"} and tag != "header" and all(x & LAYOUT_NAMES for x in telling))
+        return FRAME if frame and around in (FRAME, UNKNOWN) else SIDE
+    return MAIN if tag == "main" or (tag == "article" and around != SIDE) else around
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
@@ -77,7 +86,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), around))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), max(around, SIDE)))
         parts.clear()
         linked = 0
 
@@ -128,6 +137,8 @@ LABELLED_PAGES = (
      (f'<section id="comments"><p>Great, thanks!</p><p>{_LONG}</p></section>', 0), ("</main>", 0)),
     (('<header><a href="/">The Herald</a> since 1902</header><article>', 0), (f"<h1>One</h1><p>{_LONG}</p>", 1),
      ('<p>See <a href="/x">the full report</a>.</p><p><a href="/y">Report</a></p>', 1), ("</article><form>Your name <button>Send</button></form>", 0)),
+    (("<article>", 0), (f"<h1>Flood</h1><p>{_MORE}</p><p>{_LONG}</p>", 1),
+     (f'</article><section id="comments"><article class="comment-body"><p>{_LONG}</p></article></section><aside><article><p>{_MORE}</p></article></aside>', 0)),
     (("<div>" + _MENU + "</div><div>", 0), (f"<p>{_LONG}</p><p>{_MORE}</p><p>Why?</p><p>{_LONG}</p><p>Nobody knows why.</p><p>{_MORE}</p>", 1),
      ('</div><div><p><a href="/a">All we know about the flood of last spring</a></p><p><a href="/c">Contact the editors</a></p><p>Imprint</p><p><a href="/t">Terms of use for readers and guests</a></p></div>', 0)),
     (('<div><a href="/">Back to the start page</a></div><div><a href="/w">Weather for the coming week in all regions of the country and at sea, hour by hour</a></div><div>', 0), (f"{_MORE}</div><div>{_LONG} {_MORE}", 1), ('</div><div><a href="/1">1</a> <a href="/2">2</a></div>', 0)),

@@ -19,6 +19,26 @@ def test_article_text_without_its_surroundings(spark):
     assert [r.text for r in found if r.page_id in (1, 5)] == ["Tom & Jerry\nOne bold word\nTwo."] * 3
 
 
+STORY = "<h1>Night train</h1><p>The night train to the coast runs again from May, after eleven years without one.</p>"
+REMARK = "<article class='comment-body'><p>I took it as a child and will surely take it again with my own children.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}</article><section id='comments'>{REMARK}{REMARK}</section>",
+        f"<main><article>{STORY}<div class='comment-list'><div>{REMARK}</div></div></article></main>",
+        f"<aside>{REMARK}</aside><article>{STORY}</article><footer>{REMARK}</footer>",
+        f"<form id='page'><article>{STORY}</article><div id='comments'><form>{REMARK}</form></div></form>",
+        f"<div class='content-sidebar-wrap'><main><article>{STORY}</article></main><aside>{REMARK}</aside></div>",
+        f"<body class='search'><div class='has-sidebar'><article>{STORY}</article><div class='sidebar'>{REMARK}</div></div></body>",
+    ],
+)
+def test_articles_in_side_parts_are_no_article_text(page):
+    text = html_text.main_text(page, html_text.block_classifier())
+    assert text == "Night train\nThe night train to the coast runs again from May, after eleven years without one."
+
+
 def test_the_tree_knows_its_labelled_pages():
     tree = html_text.block_classifier()
     for pieces in html_text.LABELLED_PAGES:
