@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.llm.textbytes import slices, small_batches
@@ -138,6 +138,25 @@ def near_fingerprints(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     )
 
 
+def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id, fingerprint, component_id, first`` of every document.
+
+    ``first`` marks the rows with the smallest ``doc_id`` and fingerprint of a
+    group. Fingerprints are linked, not ids, so different texts under one id
+    don't join their groups.
+    """
+    prints = checkpoint(fingerprints(documents, shingle=shingle))
+    classes = prints.where("doc_id is not null").groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id"))
+    labels = component_labels(near_fingerprints(classes.select(F.col("print").alias("id"), "print"), max_bits))
+    first = F.min(F.struct("id", "print")).over(Window.partitionBy(F.coalesce("component", "print")))
+    groups = classes.join(labels, F.col("print") == F.col("node"), "left").select(F.col("print").alias("fingerprint"), first.alias("_first"))
+    known = F.col("doc_id").isNotNull()
+    return prints.join(groups, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.when(known, F.col("_first.id")).alias("component_id"),
+        (known & (F.col("_first") == F.struct(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print")))).alias("first"),
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -150,25 +169,30 @@ def near_duplicate_groups(
     are returned as often as they come; rows with a null id only group among
     themselves and have a null component.
     """
-    prints = checkpoint(fingerprints(documents, shingle=shingle))
-    classes = prints.where("doc_id is not null").groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id"))
-    labels = component_labels(near_fingerprints(classes.select("id", "print"), max_bits))
-    groups = classes.join(labels, F.col("id") == F.col("node"), "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("component", "id").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    )
+    return _grouped(documents, shingle, max_bits).drop("first")
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group, that with the smallest ``doc_id``.
 
-    Of repeated rows with that id, one stays. Documents with a null id stay.
+    Of repeated rows with that id, one stays. Different texts under one id are
+    different documents. Documents with a null id stay.
     """
-    groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    rows = _grouped(documents.select("doc_id", "text"), shingle, max_bits).where("doc_id is not null")
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("first").alias("first"))
+    # Ids that don't stay as they are: of those with a first row, some rows stay.
+    changed = checkpoint(ids.where("n > 1 or not first").select("doc_id", "first"))
+    kept = documents.join(changed.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    repeated = changed.where("first").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # Texts of repeated ids are read again to tell their rows apart.
+    again = documents.join(repeated, "doc_id", "left_semi").withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    prints = fingerprints(again, "_digest", shingle=shingle).distinct().withColumnRenamed("fingerprint", "_print")
+    firsts = rows.where("first").select("doc_id", F.col("fingerprint").alias("_print")).distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy("_digest"))
+    one = again.join(prints, "_digest").join(firsts, ["doc_id", "_print"], "left_semi").withColumn("_place", place).where("_place = 1")
+    return kept.unionByName(one.select(documents.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,6 +144,16 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays_and_other_texts_of_its_id_too(spark):
+    a, b, c = sentence(50, 90), sentence(51, 90), sentence(52, 90)
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (3, c), (4, b), (5, c), (6, None), (6, ""), (0, b), (None, a), (None, a)]
+    documents = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id bigint, text string, fingerprint int")
+    kept = simhash.without_near_duplicates(documents)
+    found = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert kept.columns == documents.columns
+    assert sorted(found, key=str) == sorted([(0, b), (1, a), (3, c), (6, ""), (None, a), (None, a)], key=str)
+
+
 # --- quality ---
 
 
