@@ -33,7 +33,7 @@ PART_BYTES = 1 << 18
 #: Parts composed by one task at a time.
 BRANCHES = 16
 #: Words remembered by a worker before it starts anew; only memory and speed depend on it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Most token pairs whose counts are sent to every executor; more are joined by a shuffle.
 BROADCAST_PAIRS = 3_000_000
 
