@@ -2,18 +2,19 @@
 
 Occurrences are counted in stripes: for a phrase, how often each word follows it.
 A task builds the stripes of its own texts, and Spark adds them up element by
-element. The stripe of the empty phrase counts all words of a language; each further
-round extends the frequent phrases of the last one by a word.
-
-A phrase can only be frequent if it is so without its last word and without its
-first. Tasks learn which phrases are from a bit table. Its size is bounded, and a
-bit set by another phrase only lets more through, to be counted and left out then.
+element. The sums give the counts of all phrases and, for the empty phrase, the
+number of words in a language.
+
+Most phrases are rare, and their stripes would fill the shuffle. So hashes of phrases
+are counted before, from one word to the longest phrase, and only where the phrases
+without the last and without the first word were frequent already. Tasks learn this
+from a bit table for each length. A table has a bounded size, and a bit set by another
+phrase only lets more phrases through, to be counted exactly and left out then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ MOST_WORDS = 5
 PER_LANGUAGE = 2000
 
 SLICE_BYTES = 4 << 20
-#: Bits for each frequent phrase, and the most a bit table has: 128 MB are sent to every executor at most.
-BITS_PER_PHRASE, MOST_BITS = 32, 1 << 30
+#: Bits for each frequent phrase, and the most a bit table has: 64 MB for each length are sent to every executor at most.
+BITS_PER_PHRASE, MOST_BITS = 32, 1 << 29
 #: Parts of a language that are ranked by themselves before the language is.
 RANKED_PARTS = 64
 
@@ -63,17 +64,26 @@ class Words:
         coded = langs.dictionary_encode()
         self.langs, self.lang_codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)[text]
 
-    def hashes(self, length: int) -> np.ndarray:
-        """A hash of the language and the ``length`` words from each place on."""
-        words, langs = (
+        self.word_hashes, self.lang_hashes = (
             np.fromiter((xxhash.xxh64_intdigest(value) for value in values.to_pylist()), np.uint64, len(values))
             for values in (self.words, self.langs)
         )
-        each, found = words[self.codes], langs[self.lang_codes]
+
+    def hashes(self, length: int) -> np.ndarray:
+        """A hash of 40 bits of the language and the ``length`` words from each place on."""
+        each, found = self.word_hashes[self.codes], self.lang_hashes[self.lang_codes]
         for i in range(length):
             found = found[: len(each) - i] * _STEP + each[i:]
-        found = found ^ found >> np.uint64(29)
-        return found * _STEP >> np.uint64(20)
+        return (found ^ found >> np.uint64(29)) * _STEP >> np.uint64(24)
+
+    def frequent(self, length: int, table: np.ndarray) -> np.ndarray:
+        """Whether the table has the phrase of ``length`` words from each place on."""
+        bits = self.hashes(length) & np.uint64(8 * len(table) - 1)
+        return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def within(self, length: int) -> np.ndarray:
+        """Whether the phrase of ``length`` words from each place on lies in one piece."""
+        return self.pieces[length - 1 :] == self.pieces[: len(self.pieces) - length + 1]
 
     def stripes(self, length: int, places: np.ndarray) -> pa.RecordBatch:
         """For each phrase of ``length`` words at ``places``, the words that follow it and how often."""
@@ -95,46 +105,64 @@ class Words:
             ["lang", "prefix", "stripe"],
         )
 
+    def others(self, places: np.ndarray) -> pa.RecordBatch:
+        """The number of words at ``places`` in each language, without the words."""
+        counts = np.bincount(self.lang_codes[places], minlength=len(self.langs))
+        elements = pa.StructArray.from_arrays([pa.nulls(len(counts), pa.utf8()), pa.array(counts.astype(np.int64))], ["next", "count"])
+        stripes = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32), elements)
+        return pa.RecordBatch.from_arrays([self.langs, pa.array([""] * len(counts)), stripes], ["lang", "prefix", "stripe"])
 
-def _next_counts(texts: DataFrame, length: int, bits) -> DataFrame:
-    """``lang, prefix, next, count``: all stripes of phrases of ``length`` words, added up.
 
-    ``bits`` is the broadcast table of the frequent phrases of that length.
-    """
+def _frequent_hashes(texts: DataFrame, length: int, shorter, least_count: int) -> DataFrame:
+    """``hash`` of all phrases of ``length`` words that can be frequent. ``shorter`` is the table of those with a word less."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in slices(batches, "text", SLICE_BYTES):
             words = Words(data, at, rows.column(0))
-            places = np.arange(len(words.codes) - length)
-            if length:
-                table, hashes = bits.value, words.hashes(length)
-                hashes = hashes & np.uint64(8 * len(table) - 1)
-                frequent = table[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1
-                places = np.flatnonzero(frequent[:-1] & frequent[1:] & (words.pieces[length:] == words.pieces[:-length]))
-            if len(places):
-                yield words.stripes(length, places)
+            if len(words.codes) < length:
+                continue
+            places = words.within(length)
+            if length > 1:
+                known = words.frequent(length - 1, shorter.value)
+                places &= known[:-1] & known[1:]
+            hashes, counts = np.unique(words.hashes(length)[places], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "count"])
+
+    counted = texts.transform(small_batches).mapInArrow(count, "hash bigint, count bigint")
+    return counted.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count).select("hash")
+
+
+def _bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table with a bit for each hash; it has a power of two of bytes."""
+    hashes = checkpoint(hashes)
+    size = min(MOST_BITS, max(1 << 20, 1 << (BITS_PER_PHRASE * hashes.count()).bit_length()))
+    bit = F.pmod("hash", F.lit(size)) + 1  # bitmaps count from 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros(size // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        table[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
 
-    stripes = texts.transform(small_batches).mapInArrow(count, "lang string, prefix string, stripe array<struct<next:string,count:bigint>>")
-    return stripes.select("lang", "prefix", F.inline("stripe")).groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
 
+def next_words(texts: DataFrame, tables: list) -> DataFrame:
+    """``lang, prefix, next, count``: the stripes of all texts added up.
 
-def _bit_table(phrases: DataFrame, length: int) -> np.ndarray:
-    """Bits of the hashes of ``lang, phrase`` rows, in a table of a power of two of bytes."""
-    size = min(MOST_BITS, max(1 << 20, 1 << (BITS_PER_PHRASE * phrases.count()).bit_length()))
+    ``tables`` are the broadcast tables of frequent phrases, from one word on.
+    Words outside the first one count as a null ``next`` of the empty prefix.
+    """
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, at in slices(batches, "phrase"):
-            found = Words(data, at, rows.column(0))
-            hashes = found.hashes(length)[::length] & np.uint64(size - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64) + 1)], ["bit"])  # bitmaps count from 1
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, at in slices(batches, "text", SLICE_BYTES):
+            words = Words(data, at, rows.column(0))
+            for length, table in enumerate(tables[: len(words.codes)]):
+                known = words.frequent(length + 1, table.value)
+                if len(places := np.flatnonzero(known & words.within(length + 1))):
+                    yield words.stripes(length, places)
+                if not length:
+                    yield words.others(~known)
 
-    parts = phrases.select("lang", "phrase").mapInArrow(place, "bit bigint").groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    table = np.zeros(size // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        table[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return table
+    stripes = texts.transform(small_batches).mapInArrow(count, "lang string, prefix string, stripe array<struct<next:string,count:bigint>>")
+    return stripes.select("lang", "prefix", F.inline("stripe")).groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(
@@ -145,17 +173,15 @@ def frequent_phrases(
     Phrases lie between marks and line breaks, and overlapping occurrences count.
     """
     texts = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    spark, found, bits = documents.sparkSession, [], None
-    for length in range(most_words):
-        counts = _next_counts(texts, length, bits)
-        if not length:
-            counts = checkpoint(counts)
-            totals = checkpoint(counts.groupBy("lang").agg(F.sum("count").alias("n")))
-        phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "next").alias("phrase")
-        found.append(checkpoint(counts.where(F.col("count") >= least_count).select("lang", phrase, F.lit(length + 1).alias("words"), "count")))
-        if length + 1 < most_words:
-            bits = spark.sparkContext.broadcast(_bit_table(found[-1], length + 1))
-    return reduce(DataFrame.unionByName, found), totals
+    tables: list = []
+    for length in range(1, most_words + 1):
+        hashes = _frequent_hashes(texts, length, tables[-1] if tables else None, least_count)
+        tables.append(documents.sparkSession.sparkContext.broadcast(_bit_table(hashes)))
+    counts = checkpoint(next_words(texts, tables))
+    phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "next").alias("phrase")
+    frequent = counts.where((F.col("count") >= least_count) & F.col("next").isNotNull())
+    totals = counts.where("prefix = ''").groupBy("lang").agg(F.sum("count").alias("n"))
+    return frequent.select("lang", phrase, F.size(F.split(phrase, " ")).alias("words"), "count"), checkpoint(totals)
 
 
 def _part(first: Column | int, length: Column) -> Column:
