@@ -101,6 +101,7 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", ids:
     can read. Special tokens are encoded like any other text.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    documents = documents.drop(ids)  # a column of that name is replaced
     schema = documents.withColumn(ids, F.lit(None).cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +126,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids", decoded: s
     for piece, rank in ranks.items():
         pieces[rank] = piece
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    encoded = encoded.drop(decoded)  # a column of that name is replaced
     schema = encoded.withColumn(decoded, F.lit(None).cast("binary")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 from agora.llm.textbytes import small_batches
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/<>]*)")
+_STOP = re.compile("[>\"']")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is never text of the page.
@@ -64,6 +67,46 @@ def _kind(tag: str, attributes: str, around: int) -> int:
     return MAIN if tag == "main" or (tag == "article" and around != SIDE) else around
 
 
+class _Tags:
+    """The tags and comments of a page in order, found without reading any part of it twice."""
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        #: Where text ends: a tag that the page's end cuts off is none.
+        self.end = len(page)
+        #: Marks that can end a tag or begin a quoted value, and where a tag ends that comes to each of them.
+        self.stops = [match.start() for match in _STOP.finditer(page)]
+        self.ends = [-1] * (len(self.stops) + 1)
+        partner: dict[str, int] = {}
+        for i in range(len(self.stops) - 1, -1, -1):
+            if (mark := page[self.stops[i]]) == ">":
+                self.ends[i] = self.stops[i] + 1
+            else:
+                self.ends[i] = self.ends[partner[mark] + 1] if mark in partner else -1
+                partner[mark] = i
+
+    def next(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """``start, end, slash, name, attributes`` of the next tag; comments have no name."""
+        for match in _MARKUP.finditer(self.page, at):
+            if match[0] == "<!--":
+                end = self.page.find("-->", match.end())
+                return match.start(), end + 3 if end >= 0 else len(self.page), "", "", ""
+            if match.start() > self.last:
+                self.end = match.start()
+                return None
+            if not match[2]:
+                return match.start(), self.page.find(">", match.end()) + 1, "", "", ""
+            end = self.ends[bisect_left(self.stops, match.end())]
+            if end >= 0:
+                return match.start(), end, match[1], match[2].lower(), self.page[match.end() : end - 1]
+        return None
+
+    def after(self, name: str, at: int) -> int:
+        """Where an element closes whose content isn't read."""
+        closing = re.compile(f"</{re.escape(name)}", re.I).search(self.page, at)
+        return self.page.find(">", closing.end()) + 1 or len(self.page) if closing else len(self.page)
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """``text, words, linked words, surroundings`` of each block of a page in order.
 
@@ -90,32 +133,31 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         parts.clear()
         linked = 0
 
-    match = _TOKEN.search(page)
-    while match:
-        add(page[done : match.start()])
-        done = match.end()
-        tag = (match[2] or "").lower()
-        if tag in HIDDEN and not match[1]:
-            end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(page, done)
-            done = end.end() if end else len(page)
+    tags, opened = _Tags(page), Counter()
+    while found := tags.next(done):
+        start, end, closes, tag, attributes = found
+        add(page[done:start])
+        done = end
+        if tag in HIDDEN and not closes:
+            done = tags.after(tag, done)
         elif tag == "a":
-            in_link = not match[1]
+            in_link = not closes
         elif tag == "br":
             parts.append(" ")
         elif tag and tag not in INLINE:
             close()
-            if tag in HOLDERS and not match[1]:
+            if tag in HOLDERS and not closes:
                 holders.append((tag, around))
-                around = _kind(tag, match[3], around)
+                opened[tag] += 1
+                around = _kind(tag, attributes, around)
                 in_link = False
-            elif tag in HOLDERS and any(name == tag for name, _ in holders):
-                while True:
+            elif opened[tag]:
+                name = ""
+                while name != tag:
                     name, around = holders.pop()
-                    if name == tag:
-                        break
+                    opened[name] -= 1
                 in_link = False
-        match = _TOKEN.search(page, done)
-    add(page[done:])
+    add(page[done : tags.end])
     close()
     return blocks
 
@@ -141,6 +183,12 @@ LABELLED_PAGES = (
      (f'</article><section id="comments"><article class="comment-body"><p>{_LONG}</p></article></section><aside><article><p>{_MORE}</p></article></aside>', 0)),
     (("<div>" + _MENU + "</div><div>", 0), (f"<p>{_LONG}</p><p>{_MORE}</p><p>Why?</p><p>{_LONG}</p><p>Nobody knows why.</p><p>{_MORE}</p>", 1),
      ('</div><div><p><a href="/a">All we know about the flood of last spring</a></p><p><a href="/c">Contact the editors</a></p><p>Imprint</p><p><a href="/t">Terms of use for readers and guests</a></p></div>', 0)),
+    (("<div>" + _MENU + "</div><div>", 0), (f"<h1>Bridge closed again</h1><p>{_LONG}</p><p>{_MORE}</p><p>It is over.</p>", 1), ('</div><div><a href="/i">Imprint</a></div>', 0)),
+    (('<div><a href="/">Home</a> <a href="/n">News</a></div>', 0), (f"<h2>Cellars under water</h2><div>By Ann Hill</div><div>{_LONG} {_MORE}</div><div>{_MORE}</div><div>More on Friday.</div>", 1),
+     ('<div><a href="/i">Imprint</a></div><div>Hotline</div><div><a href="/t">Terms of use</a></div>', 0)),
+    (("<div>" + _MENU + "</div>", 0), (f"<h1>Floods</h1><div>{_MORE}</div><div>Over.</div>", 1), ('<div><a href="/i">Imprint</a></div><div>Hotline</div><div><a href="/t">Terms of use</a></div>', 0)),
+    (("<nav>" + _MENU + "</nav><article>", 0), ('<h1>Fog</h1><p>Wet.</p><p><a href="/y">Report</a></p><p>Cold.</p><p><a href="/z">Map of the fog</a></p><p>Gone.</p>', 1), ("</article>" + _MENU, 0)),
+    ((f"<h1>No menu here</h1><div>{_LONG}</div><div>Nothing more.</div>", 1),),
     (('<div><a href="/">Back to the start page</a></div><div><a href="/w">Weather for the coming week in all regions of the country and at sea, hour by hour</a></div><div>', 0), (f"{_MORE}</div><div>{_LONG} {_MORE}", 1), ('</div><div><a href="/1">1</a> <a href="/2">2</a></div>', 0)),
 )
 

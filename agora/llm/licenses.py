@@ -16,6 +16,7 @@ import hashlib
 import re
 from pathlib import Path
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +81,12 @@ OTHER_WORDINGS = (
 )
 
 #: Lines that name the holder of a copyright, in lower case.
-COPYRIGHT_LINE = r"(?m)^\W*(copyright|©|\(c\))\s*(\(c\)|©|by|holder:|\d{4}).*$|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(copyright|©|\(c\))[^\S\n]*(\(c\)|©|by|holder:|\d{4}).*$"
+    r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+)
 #: The same without sign or year, where they begin a paragraph; no known licence has a paragraph that begins so.
-COPYRIGHT_PARAGRAPH = r"(?m)(?<!\S[ \t\r]{0,3}\n)^[^\w\n]*copyright\s(?!holder).*$"
+COPYRIGHT_PARAGRAPH = r"(?m)(?<!\S[ \t\r]{0,3}\n)^[^\p{L}\p{N}\n]*copyright\s(?!holder).*$"
 #: Spellings that count as equal, by patterns over lower-case words and what they become.
 EQUAL_SPELLINGS = (
     (r"\blicence", "license"),
@@ -188,7 +192,7 @@ def document_licenses_sql() -> str:
     """The licences of documents in SQL, for texts without spelling variants and with the holders of the known texts."""
 
     def plain(text: str) -> str:
-        return re.sub(r"[\W_]+", " ", re.sub(COPYRIGHT_LINE, "", text.lower())).strip()
+        return re.sub(r"[\W_]+", " ", regex.sub(COPYRIGHT_LINE, "", text.lower())).strip()
 
     digests = {hashlib.md5(plain(text).encode()).hexdigest(): name for name, text in reversed(known_licenses())}
     known = ", ".join(f"('{name}', '{digest}')" for digest, name in digests.items())

@@ -124,8 +124,9 @@ def without_repeated_lines(
 
     The first place in order of ``doc_id`` and line keeps the run, so every
     distinct line stays somewhere. All documents stay, with an empty text where
-    nothing is new. Repeated rows of one ``doc_id`` count as one document and are
-    treated alike; null texts stay null, and rows without an id stay as they are.
+    nothing is new. Equal texts of one ``doc_id`` count as one document and are
+    treated alike; different ones are documents of their own. Null texts stay
+    null, and rows without an id stay as they are.
     """
     if not 0 < gram_words <= min_words:
         raise ValueError("gram_words must be positive and at most min_words")
@@ -133,6 +134,7 @@ def without_repeated_lines(
     plain = documents.toDF(*names)  # so that no column can clash with those added here
     key, text = names[documents.columns.index("doc_id")], names[documents.columns.index("text")]
     kind = plain.schema[key].dataType.simpleString()
+    version = F.hash(text)  # tells different texts of one id apart
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,20 +147,22 @@ def without_repeated_lines(
                     found += new
                 marks, first, end = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks, pa.binary()), rows.column(0).take(pa.array(at, pa.int64())), pa.array(first, pa.int64()), pa.array(end, pa.int64())],
-                    ["mark", "doc", "first", "end"],
+                    [pa.array(marks, pa.binary()), *(rows.column(i).take(pa.array(at, pa.int64())) for i in (0, 2)),
+                     pa.array(first, pa.int64()), pa.array(end, pa.int64())],
+                    ["mark", "doc", "version", "first", "end"],
                 )
 
-    places = plain.where(F.col(key).isNotNull()).select(key, text).transform(small_batches).mapInArrow(
-        ranges, f"mark binary, doc {kind}, first bigint, end bigint"
+    places = plain.where(F.col(key).isNotNull()).select(key, text, version).transform(small_batches).mapInArrow(
+        ranges, f"mark binary, doc {kind}, version int, first bigint, end bigint"
     )
+    place = F.struct("doc", "version", "first")
     earliest = places.groupBy("mark").agg(
-        F.min(F.struct("doc", "first")).alias("origin"), F.max(F.struct("doc", "first")).alias("latest")
+        F.min(place).alias("origin"), F.max(place).alias("latest")
     ).where("origin <> latest").select("mark", "origin")
     repeated = (
         places.join(earliest, "mark")
-        .where(F.struct("doc", "first") > F.col("origin"))
-        .groupBy("doc")
+        .where(place > F.col("origin"))
+        .groupBy("doc", "version")
         .agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
     )
 
@@ -174,7 +178,7 @@ def without_repeated_lines(
                 [pa.array(new, pa.string()) if i == column else batch.column(i) for i in range(len(names))], names
             )
 
-    joined = plain.join(repeated, plain[key] == repeated.doc, "left").select(*names, "ranges")
+    joined = plain.join(repeated, (plain[key] == repeated.doc) & (version == repeated.version), "left").select(*names, "ranges")
     return joined.transform(small_batches).mapInArrow(cut, plain.schema).toDF(*documents.columns)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.llm.textbytes import slices, small_batches
@@ -21,6 +21,8 @@ from agora.llm.textbytes import slices, small_batches
 PASSAGE_BYTES = 512
 #: Labelled documents to learn from at most, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
+#: Bytes of text to learn from at most; their encodings take twice that.
+TRAINING_BYTES = 64 << 20
 HIDDEN, STEPS, RATE, DECAY, SEED = 16, 120, 0.03, 1e-4, 7
 
 #: Bytes in 16 classes: 0 other control bytes, 1 space, 2 line break, 3 lower case, 4 upper case, 5 digit,
@@ -54,6 +56,7 @@ def encode_passages(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     encoded[:, :PAIRS] = counts.reshape(-1, PAIRS)
     for lag in LAGS:
         again = np.flatnonzero(data[lag:] == data[:-lag]) + lag
+        again = again[passage[again] == passage[again - lag]]
         encoded[:, PAIRS] = np.maximum(encoded[:, PAIRS], np.bincount(passage[again], minlength=len(sizes)))
     encoded /= np.maximum(1, sizes - 1)[:, None]
     return np.sqrt(encoded, out=encoded), first
@@ -106,17 +109,26 @@ def fit(passages: np.ndarray, first: np.ndarray, labels: np.ndarray) -> Attentio
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
+def train(
+    documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES
+) -> AttentionModel:
     """Fit a model to the ``label`` (0 or 1) that ``labels`` gives for some ``doc_id``.
 
-    Learns from at most ``most`` labelled documents. Rows without an id or a
-    label are left out. Without any, every document scores one half.
+    Learns from at most ``most`` labelled documents, and of these only from as
+    many as have ``most_bytes`` of text together. Rows without an id or a label
+    are left out. Without any, every document scores one half.
     """
     sample = (
         labels.select("doc_id", "label").where("doc_id is not null and label in (0, 1)")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
-    encoded = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
+    # Only numbers of the few sampled documents reach the window.
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    before = F.sum("size").over(Window.orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    fitting = labelled.select("doc_id", size.alias("size")).withColumn("sum", before).where(F.col("sum") <= most_bytes)
+    largest = fitting.agg(F.max("size")).first()[0] if sample.take(1) else None
+    encoded = labelled.where(size <= F.lit(largest)).select("label", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in slices(batches, "text"):
@@ -125,7 +137,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
             yield pa.RecordBatch.from_arrays([rows.column(0).cast(pa.int32()), pa.array(bags, pa.binary())], ["label", "passages"])
 
     rows = encoded.transform(small_batches).mapInArrow(encode, "label int, passages binary").toArrow().sort_by([("label", "ascending"), ("passages", "ascending")]) \
-        if sample.take(1) else None
+        if largest is not None else None
     if rows is None or not rows.num_rows:
         nothing = [np.zeros(s, np.float32) for s in ((FEATURES, HIDDEN), (FEATURES, HIDDEN), (HIDDEN,), (FEATURES + 1,))]
         return AttentionModel(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32), nothing)
@@ -134,7 +146,11 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
 
 
 def with_quality(documents: DataFrame, model: AttentionModel, text: str = "text", score: str = "score") -> DataFrame:
-    """Add the probability that a document has label 1; null texts count as empty."""
+    """Add the probability that a document has label 1; null texts count as empty.
+
+    A column of that name is replaced.
+    """
+    documents = documents.drop(score)
     schema = documents.withColumn(score, F.lit(0.0)).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,8 @@
 
 Where no rule fits, the list decides. Its canonical addresses are entered in a
 blocked Bloom filter: a hash picks one 64-bit block and six bits in it. The
-filter has a fixed number of blocks, so it can be sent to every executor however
-long the list is. Only addresses that pass it are joined with the list itself,
+filter grows with the list up to a bound, so it can be sent to every executor
+however long the list is. Only addresses that pass it are joined with the list itself,
 which removes false positives.
 """
 
@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the filter, and so the most rows that are broadcast: 2 MB of bits.
-FILTER_BLOCKS = 1 << 18
+#: Addresses for each block of the filter, and the most blocks, which are the rows that are broadcast.
+URLS_PER_BLOCK, MOST_BLOCKS = 4, 1 << 21
 BITS_PER_URL = 6
 
 
@@ -49,8 +49,13 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return rule, verdict
 
 
-def _block(address: Column) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(FILTER_BLOCKS)).cast("int")
+def filter_blocks(n_addresses: int) -> int:
+    """Blocks of a filter for so many addresses."""
+    return min(MOST_BLOCKS, n_addresses // URLS_PER_BLOCK + 1)
+
+
+def _block(address: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(address), F.lit(blocks)).cast("int")
 
 
 def _bits(address: Column) -> Column:
@@ -63,9 +68,9 @@ def _bits(address: Column) -> Column:
     return bits
 
 
-def bloom_filter(addresses: DataFrame) -> DataFrame:
+def bloom_filter(addresses: DataFrame, blocks: int) -> DataFrame:
     """``block, filter``: the set bits of each used block, for a column ``address``."""
-    return addresses.groupBy(_block(F.col("address")).alias("block")).agg(F.bit_or(_bits(F.col("address"))).alias("filter"))
+    return addresses.groupBy(_block(F.col("address"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("address"))).alias("filter"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
@@ -83,8 +88,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     addresses = (
         listed.select(canonical_url(host_of(url), path_of(url)).alias("address")).where("address <> ''").distinct()
     )
-    own = judged.withColumn("block", F.when(F.col("decided").isNull(), _block(F.col("address"))))
-    passed = own.join(F.broadcast(bloom_filter(addresses)), "block", "left").withColumn(
+    blocks = filter_blocks(addresses.count())
+    own = judged.withColumn("block", F.when(F.col("decided").isNull(), _block(F.col("address"), blocks)))
+    passed = own.join(F.broadcast(bloom_filter(addresses, blocks)), "block", "left").withColumn(
         "possible", F.coalesce(F.col("filter").bitwiseAND(_bits(F.col("address"))) == _bits(F.col("address")), F.lit(False))
     )
     exact = passed.where("possible").join(addresses.withColumn("in_list", F.lit(True)), "address", "left")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from agora.llm import byte_pairs, decontamination, licenses, line_dedup, quality, simhash, token_counts
 from agora.llm.vocabulary import default_vocabulary, read_ranks
@@ -84,6 +85,13 @@ def test_repeated_runs_go_and_their_first_copy_stays(spark):
     assert line_dedup.without_repeated_lines(rows.limit(0)).columns == rows.columns
 
 
+def test_texts_under_one_id_are_documents_of_their_own(spark):
+    copied, unique = "\n".join(sentence(60 + i, 20) for i in range(4)), "\n".join(sentence(70 + i, 20) for i in range(4))
+    rows = [(1, copied), (2, copied), (2, unique), (2, copied), (3, unique)]
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, copied), (2, ""), (2, ""), (2, unique), (3, "")])
+
+
 def test_every_repeated_run_of_enough_words_is_found(spark):
     rnd = random.Random(4)
     pool = [sentence(100 + i, rnd.choice([1, 3, 10, 30, 60])) for i in range(40)]
@@ -172,6 +180,24 @@ def test_quality_learns_from_document_labels(spark):
     assert {r.score for r in quality.with_quality(docs, untrained).collect()} == {0.5}
 
 
+def test_a_score_depends_on_one_text_only(spark):
+    texts = [sentence(i, 90) for i in range(6)] + [sentence(3, 90), "", "a", "aaaaaaaaaaaaaaaaaaaaa" * 60]
+    docs = table(spark, texts).withColumn("score", F.lit("replaced")).repartition(1)
+    model = quality.train(docs, spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id bigint, label int"))
+    together = {r.doc_id: r.score for r in quality.with_quality(docs, model).collect()}
+    for i, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert model.score(*quality.encode_passages(data, np.array([0, len(data)])))[0] == pytest.approx(together[i], abs=1e-5)
+
+
+def test_learning_stops_at_a_number_of_bytes(spark):
+    docs = table(spark, [sentence(i, 90) for i in range(20)] + [sentence(99, 5000)] * 20)
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id bigint, label int")
+    short = quality.train(docs.where("doc_id < 20"), labels)
+    assert np.array_equal(quality.train(docs, labels, most_bytes=9_000).mean, short.mean)
+    assert not np.array_equal(quality.train(docs, labels).mean, short.mean)
+
+
 def test_attention_gradients_lower_the_loss():
     rng = np.random.default_rng(0)
     passages, first = rng.random((60, quality.FEATURES), np.float32), np.arange(0, 61, 3)
@@ -220,6 +246,15 @@ def test_licences_match_whole_texts_in_any_typography(spark):
     assert all(found[i] == (None, []) for i in range(7))
 
 
+@pytest.mark.parametrize("words", ["Река поднималась три дня", "河水连续三天上涨"])
+def test_articles_with_a_notice_are_no_licences(spark, words):
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license string, text string")
+    article = "\n".join([words] * 3 + ["© 2020 Someone", "Released under the MIT License."])
+    long = "\n".join([words] * 100_000)
+    found = {r.doc_id: (r.whole_license, r.notices) for r in licenses.scan_licenses(table(spark, [article, long]), known).collect()}
+    assert found == {0: (None, ["MIT"]), 1: (None, [])}
+
+
 def test_documents_that_are_whole_licences(spark):
     full = {file.stem: file.read_text("utf-8") for file in licenses.FULL_TEXTS.glob("*.txt")}
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT", "MPL-2.0"} <= set(full)

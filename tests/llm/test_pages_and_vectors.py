@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,21 @@ def test_articles_in_side_parts_are_no_article_text(page):
     assert text == "Night train\nThe night train to the coast runs again from May, after eleven years without one."
 
 
+@pytest.mark.parametrize("menu", ["<div><a href=/>Start</a> <a href=/x>Travel</a></div>", "<ul><li><a href=/>Start</a><li><a href=/x>Travel</a></ul>"])
+def test_pages_of_plain_blocks_keep_headline_and_last_paragraph(menu):
+    body = STORY.replace("p>", "div>") + "<div>It leaves at nine in the evening and takes ten hours, with four stops on the way.</div><div>Tickets cost more.</div>"
+    page = f"<div>{menu}</div><div>{body}</div><div><a href=/i>Imprint</a></div>"
+    lines = html_text.main_text(page, html_text.block_classifier()).split("\n")
+    assert (lines[0], len(lines), lines[-1]) == ("Night train", 4, "Tickets cost more.")
+
+
+def test_markup_that_never_closes_takes_linear_time():
+    started = time.process_time()
+    for page in ("<a " * 300_000, "<a \"" * 250_001 + ">", "<!" * 400_000, "<a<" * 300_000, "<div>" * 90_000 + "</nav>" * 90_000, "<script></script" * 60_000):
+        html_text.main_text(page, html_text.block_classifier())
+    assert time.process_time() - started < 30
+
+
 def test_the_tree_knows_its_labelled_pages():
     tree = html_text.block_classifier()
     for pieces in html_text.LABELLED_PAGES:
@@ -68,7 +85,7 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
 
 
 def test_a_full_filter_changes_no_verdict(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "FILTER_BLOCKS", 2)
+    monkeypatch.setattr(url_filter, "MOST_BLOCKS", 2)
     pages = spark.range(2000).selectExpr("id AS page_id", "concat('http://h.net/', id) AS url")
     judged = url_filter.judge_urls(pages, pages.where("page_id % 3 = 0"))
     assert judged.where("(verdict = 'block') <> (page_id % 3 = 0)").count() == 0 and judged.count() == 2000
