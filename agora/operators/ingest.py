@@ -83,9 +83,10 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Outcome of one batch: per-row report, the appended table and rejects."""
+    """Outcome of one batch: per-row report, the new rows, the table with them and rejects."""
 
     report: DataFrame
+    added: DataFrame
     table: DataFrame
     rejected: DataFrame
 
@@ -116,6 +117,7 @@ def load_users(users: DataFrame, user_loads: DataFrame, null_check: Sequence[str
     new_rows = done.where(F.col("new_id").isNotNull()).select(F.col("new_id").alias("id"), "fname", "lname")
     return LoadResult(
         report=done,
+        added=new_rows,
         table=users.select(*S.USERS.names).unionByName(new_rows),
         rejected=_rejected(checked, "user_loads", S.USER_LOADS.names),
     )
@@ -139,6 +141,7 @@ def load_questions(
     )
     return LoadResult(
         report=done,
+        added=new_rows,
         table=questions.select(*S.QUESTIONS.names).unionByName(new_rows),
         rejected=_rejected(checked, "question_loads", S.QUESTION_LOADS.names),
     )
@@ -171,11 +174,32 @@ def load_edges(
     )
     return LoadResult(
         report=done,
+        added=new_rows,
         table=edges.select("id", "user_id", "question_id").unionByName(new_rows),
         rejected=_rejected(checked, source, S.ALL_SCHEMAS[source].names),
     )
 
 
+def _accept_replies(waiting: DataFrame, top: Column, batch: DataFrame) -> DataFrame:
+    """``load_seq, new_id`` of the rows of ``load_seq, parent`` that one row after the other accepts.
+
+    Accepted rows get ids after ``top`` in submission order, so a parent beyond
+    ``top`` is an earlier accepted row exactly if its id is below the row's own.
+    At first every row counts as accepted. Each round numbers what is left and
+    drops the rows whose parent doesn't come before them. That only lowers the ids
+    of later rows, so no dropped row could come back, and what remains once nothing
+    is dropped is the row-by-row outcome.
+    """
+    accepted, size = waiting, None
+    while True:
+        numbered = number_rows(accepted, ["load_seq"], name="new_id", start=top, bound_by=batch)
+        kept = checkpoint(numbered.where("parent IS NULL OR parent < new_id"))
+        before, size = size if size is not None else accepted.count(), kept.count()
+        if size == before:
+            return kept.select("load_seq", "new_id")
+        accepted = kept.select("load_seq", "parent")
+
+
 def load_replies(
     users: DataFrame,
     questions: DataFrame,
@@ -184,17 +208,7 @@ def load_replies(
     null_check: Sequence[str] = ("body",),
     user_first: bool = False,
 ) -> LoadResult:
-    """Append a reply batch; a parent is an existing reply or an earlier accepted row.
-
-    Whether row j's parent is "an id given to an earlier accepted row" depends
-    on which earlier rows were accepted. Accepted rows get ids M+1, M+2, ... in
-    submission order, so j's parent p > M qualifies exactly when the accepted
-    row numbered p - M precedes j. Starting from the rows that need no batch
-    parent, each round numbers the accepted rows and admits the rows whose
-    parent is an earlier accepted row. Admitting rows only moves the k-th
-    accepted row earlier, so the rounds only add rows; they stop when nothing
-    is added, which is the row-by-row outcome.
-    """
+    """Append a reply batch; a parent is an existing reply or an earlier accepted row of the batch."""
     with_q = resolve(reply_loads, questions, "question_title", "title", "question_id")
     with_both = resolve(with_q, users, "fname", "fname", "user_id")
     existing = replies.select(F.col("id").alias("reference_id"), F.lit(True).alias("_parent_exists")).where(
@@ -211,51 +225,33 @@ def load_replies(
     )
     staged = staged.drop("_parent_exists")
     top = largest_id(replies)
-    staged = checkpoint(staged)
-    found = staged.where(F.lit(False)).select("load_seq")
-    count = 0
-    waiting = staged.where(F.col("_base").isNull() & F.col("_needs_batch_parent")).limit(1).count()
-    while waiting:
-        accepted_now = staged.where(
-            F.col("_base").isNull() & ~F.col("_needs_batch_parent")
-        ).select("load_seq").unionByName(found)
-        numbered = number_rows(accepted_now, ["load_seq"], name="_new_id", start=top, bound_by=reply_loads)
-        earlier = numbered.select(F.col("_new_id").alias("reference_id"), F.col("load_seq").alias("_parent_seq"))
-        admitted = (
-            staged.where(F.col("_base").isNull() & F.col("_needs_batch_parent"))
-            .join(earlier, "reference_id")
-            .where(F.col("_parent_seq") < F.col("load_seq"))
-            .select("load_seq")
-        )
-        found = checkpoint(admitted)
-        now = found.count()
-        if now == count:
-            break
-        count = now
-    checked = staged.join(found.withColumn("_found", F.lit(True)), "load_seq", "left").withColumn(
-        "reason",
-        F.coalesce(
-            F.col("_base"),
-            F.when(F.col("_needs_batch_parent") & F.col("_found").isNull(), F.lit(UNKNOWN_PARENT)),
-        ),
+    missing = F.col("_needs_batch_parent") & (F.col("reference_id") <= top)
+    staged = checkpoint(staged.withColumn("_base", F.coalesce("_base", F.when(missing, F.lit(UNKNOWN_PARENT)))))
+    parent = F.when(F.col("_needs_batch_parent"), F.col("reference_id")).alias("parent")
+    accepted = _accept_replies(staged.where(F.col("_base").isNull()).select("load_seq", parent), top, reply_loads)
+    reason = F.coalesce("_base", F.when(F.col("new_id").isNull(), F.lit(UNKNOWN_PARENT)))
+    done = checkpoint(
+        staged.join(accepted, "load_seq", "left").withColumn("reason", reason).drop("_base", "_needs_batch_parent")
     )
-    done = _number_accepted(checked.drop("_base", "_needs_batch_parent", "_found"), replies, reply_loads)
     new_rows = done.where(F.col("new_id").isNotNull()).select(
         F.col("new_id").alias("id"), "question_id", "reference_id", "user_id", "body"
     )
     return LoadResult(
         report=done,
+        added=new_rows,
         table=replies.select(*S.REPLIES.names).unionByName(new_rows),
-        rejected=_rejected(checked, "reply_loads", S.REPLY_LOADS.names),
+        rejected=_rejected(done, "reply_loads", S.REPLY_LOADS.names),
     )
 
 
-def load_all_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum, DataFrame, DataFrame]:
+def load_all_batches(
+    forum: Forum, batches: dict[str, DataFrame]
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Apply the five batches in order, each against the forum left by the ones before.
 
     Order: users, questions, follows, replies, likes. A row is rejected if any
     column other than ``reference_id`` is NULL, else if its user does not
-    resolve, else its question, else its parent. Returns the new forum, the
+    resolve, else its question, else its parent. Returns the new rows by table, the
     report ``source, load_seq, new_id, reason`` and the rejected rows.
     """
     def cols(name: str) -> list[str]:
@@ -291,11 +287,4 @@ def load_all_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum
             "source", "load_seq", F.to_json(F.struct(*[c for c in res.rejected.columns if c not in ("source", "load_seq", "reason")])).alias("row"), "reason"
         )
         rejected = rej if rejected is None else rejected.unionByName(rej)
-    new_forum = Forum(
-        users=users.table,
-        questions=questions.table,
-        question_follows=follows.table,
-        replies=replies.table,
-        question_likes=likes.table,
-    )
-    return new_forum, report, rejected
+    return {S.LOADED_TABLES[source]: res.added for source, res in results.items()}, report, rejected

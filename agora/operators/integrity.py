@@ -2,8 +2,8 @@
 
 Parquet enforces none of these rules, so they are checked as jobs that return
 one row per violation. Each check is a grouping or an anti join on the
-referenced key; clean tables give no rows. Run :func:`validate_forum` before
-any write of forum tables.
+referenced key; clean tables give no rows. Jobs that write forum tables check the
+rows that they change before they write any.
 """
 
 from __future__ import annotations
@@ -24,45 +24,34 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _repeated_ids(table: str, rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("id").isNull() | (F.col("copies") > 1))
+        .select(F.lit(table).alias("table_name"), "id", "copies")
+    )
+
+
 def primary_key_violations(forum: Forum) -> DataFrame:
     """``table_name, id, copies`` for each NULL or repeated id."""
-    parts = []
-    for t in S.FORUM_TABLES:
-        parts.append(
-            forum.table(t)
-            .groupBy("id")
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("id").isNull() | (F.col("copies") > 1))
-            .select(F.lit(t).alias("table_name"), "id", "copies")
-        )
-    return _union(parts)
+    return _union([_repeated_ids(name, rows) for name, rows in forum.tables().items()])
 
 
-def not_null_violations(forum: Forum) -> DataFrame:
-    """``table_name, column_name, id`` for each NULL in a required column.
+def _nulls(table: str, rows: DataFrame) -> DataFrame:
+    """One pass for all columns: the names of a row's NULL required columns are exploded."""
+    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in S.required_columns(table)]))
+    return rows.select(F.lit(table).alias("table_name"), F.explode(names).alias("column_name"), "id")
 
-    One pass per table: the names of a row's NULL required columns are gathered
-    into an array and exploded, so the table is scanned once for all columns.
-    """
-    parts = []
-    for t in S.FORUM_TABLES:
-        names = F.array_compact(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in S.required_columns(t)])
-        )
-        parts.append(
-            forum.table(t).select(
-                F.lit(t).alias("table_name"), F.explode(names).alias("column_name"), "id"
-            )
-        )
-    return _union(parts).distinct()
 
+def not_null_violations(forum: Forum) -> DataFrame:
+    """``table_name, column_name, id`` for each NULL in a required column."""
+    return _union([_nulls(name, rows) for name, rows in forum.tables().items()]).distinct()
 
-def _missing_parent(forum: Forum, fk: S.ForeignKey) -> DataFrame:
-    child = forum.table(fk.table).where(F.col(fk.column).isNotNull())
-    parents = forum.table(fk.parent).select(F.col("id").alias(fk.column)).where(
-        F.col(fk.column).isNotNull()
-    )
-    return child.join(parents, fk.column, "left_anti").select(
+
+def _without_parent(children: DataFrame, parents: DataFrame, fk: S.ForeignKey) -> DataFrame:
+    ids = parents.select(F.col("id").alias(fk.column)).where(F.col(fk.column).isNotNull())
+    return children.where(F.col(fk.column).isNotNull()).join(ids, fk.column, "left_anti").select(
         F.lit(fk.table).alias("table_name"),
         F.lit(fk.column).alias("column_name"),
         "id",
@@ -77,7 +66,7 @@ def foreign_key_violations(forum: Forum, include_reply_parents: bool = False) ->
         for fk in S.FOREIGN_KEYS
         if include_reply_parents or fk.parent != fk.table
     ]
-    return _union([_missing_parent(forum, fk) for fk in keys]).distinct()
+    return _union([_without_parent(forum.table(fk.table), forum.table(fk.parent), fk) for fk in keys]).distinct()
 
 
 def reply_parent_violations(replies: DataFrame) -> DataFrame:
@@ -107,6 +96,29 @@ def validate_forum(forum: Forum) -> DataFrame:
     return pk.unionByName(nn).unionByName(fk).distinct()
 
 
+def change_violations(forum: Forum, changes: dict[str, DataFrame], references: bool = True) -> DataFrame:
+    """``table_name, column_name, rule, id``: every rule that rows about to be written break.
+
+    ``changes`` holds the new and changed rows by table, ``forum`` the tables as
+    they are stored. Stored rows aren't checked again: only ids that changed rows may
+    refer to are read, and none without ``references``. A changed row may refer to
+    another one.
+    """
+    columns = ["table_name", "column_name", "rule", "id"]
+    found = [
+        _repeated_ids(name, rows).select("table_name", F.lit("id").alias("column_name"), F.lit("primary_key").alias("rule"), "id")
+        for name, rows in changes.items()
+    ]
+    found += [_nulls(name, rows).withColumn("rule", F.lit("not_null")).select(*columns) for name, rows in changes.items()]
+    for fk in S.FOREIGN_KEYS if references else ():
+        if fk.table in changes:
+            parents = forum.table(fk.parent).select("id")
+            if fk.parent in changes:
+                parents = parents.unionByName(changes[fk.parent].select("id"))
+            found.append(_without_parent(changes[fk.table], parents, fk).withColumn("rule", F.lit("foreign_key")).select(*columns))
+    return _union(found).distinct()
+
+
 def _judged(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The rows' ids and references, with ``valid`` by the tables as given and ``kept`` beside kept parents.
 
@@ -170,20 +182,14 @@ def split_forum(forum: Forum, removed: DataFrame) -> tuple[Forum, Forum]:
 
 
 class IntegrityError(ValueError):
-    """Raised by :func:`require_valid_loads` when loaded rows break the forum's rules."""
-
+    """Raised by :func:`require_valid_changes` when rows to be written break the forum's rules."""
 
-def require_valid_loads(violations: DataFrame, report: DataFrame, sample: int = 20) -> None:
-    """Fail with a few examples if a row that a load added breaks a rule.
 
-    ``violations`` comes from :func:`validate_forum` over the loaded forum and
-    ``report`` names the load table and new id of each row.
-    """
-    tables = F.create_map(*[F.lit(name) for pair in S.LOADED_TABLES.items() for name in pair])
-    added = report.where(F.col("new_id").isNotNull()).select(
-        tables[F.col("source")].alias("table_name"), F.col("new_id").alias("id")
-    )
-    examples = violations.join(added, ["table_name", "id"], "left_semi").limit(sample).collect()
+def require_valid_changes(
+    forum: Forum, changes: dict[str, DataFrame], references: bool = True, sample: int = 20
+) -> None:
+    """Fail with a few examples if rows about to be written break a rule; see :func:`change_violations`."""
+    examples = change_violations(forum, changes, references).limit(sample).collect()
     if examples:
         shown = ", ".join(f"{r.table_name}.{r.column_name} {r.rule} id={r.id}" for r in examples)
-        raise IntegrityError(f"loaded rows break the forum's rules: {shown}")
+        raise IntegrityError(f"rows to be written break the forum's rules: {shown}")

@@ -139,12 +139,12 @@ def apply_saves(questions: DataFrame, saves: DataFrame) -> AppliedSaves:
 def save_records(
     table: DataFrame, saves: DataFrame, order: str, required: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Save one unordered batch of new and changed rows into any table with an ``id``.
+    """Decide one unordered batch of new and changed rows for any table with an ``id``.
 
     ``saves`` carries the table's columns and an ``order`` column that names a
     save; copies of a save count once. Returns
-    ``(actions, table)``: ``order, action, id`` per save, and the table with the
-    saves applied. The first rule that holds gives a save's action:
+    ``(actions, rows)``: ``order, action, id`` per save, and the rows to put into
+    the table. The first rule that holds gives a save's action:
 
     - ``null_value``: a ``required`` column is NULL
     - ``insert``: it has no id; it gets the next one after the table's largest, following ``order``
@@ -191,15 +191,13 @@ def save_records(
     )
     accepted = actions.where(F.col("action").isin("insert", "update")).select(order, "id")
     # Accepted saves of one id agree on every value, so any of them will do.
-    written = saves.drop("id").join(accepted, order).select(*columns).dropDuplicates(["id"])
-    kept = table.join(accepted.select("id"), "id", "left_anti").select(*columns)
-    return actions, kept.unionByName(written)
+    return actions, saves.drop("id").join(accepted, order).select(*columns).dropDuplicates(["id"])
 
 
 def save_batch(questions: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply the save log to questions as one unordered batch; copies of a save count once.
+    """Decide the save log as one unordered batch; copies of a save count once.
 
-    Returns ``save_id, action, id`` per save and the resulting table, by the
+    Returns ``save_id, action, id`` per save and the rows to put into questions, by the
     rules of :func:`save_records`.
     """
     return save_records(

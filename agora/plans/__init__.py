@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agora.operators.integrity import require_valid_changes
 from agora.sources.forum import Forum, read_table
+from agora.sources.ranges import save_rows
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +24,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def forum(spark: SparkSession, folder: str) -> Forum:
     return Forum.read(spark, folder)
+
+
+def write_changes(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    changes: dict[str, DataFrame],
+    new: bool = False,
+    references: bool = True,
+) -> None:
+    """Check new and changed rows of forum tables, then write the tables with them to ``out``.
+
+    Nothing is written if a row breaks a rule. Where ``out`` is ``folder``, a copy
+    that an earlier job wrote, only the ranges of ids that change are rewritten.
+    """
+    require_valid_changes(forum(spark, folder), changes, references)
+    for name, rows in changes.items():
+        save_rows(rows, folder, name, out, new)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators import ingest as I
-from agora.operators.integrity import require_valid_loads, validate_forum
-from agora.plans import table
+from agora.operators.integrity import require_valid_changes
+from agora.plans import forum, table, write_changes
 from agora.session import fresh_dir
 from agora.sources.forum import Forum, read_table, reset_tables, table_path, write_table
 
@@ -59,7 +59,7 @@ def load_users(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     """Append user_loads to users; report ``load_seq, id, fname, lname, accepted``."""
     res = I.load_users(table(spark, folder, "users"), table(spark, folder, "user_loads"))
     out = out_dir or fresh_dir(spark, "load_users")
-    write_table(res.table, out, "users")
+    write_changes(spark, folder, out, {"users": res.added}, new=True)
     return res.report.select(
         "load_seq", F.col("new_id").alias("id"), "fname", "lname", F.col("new_id").isNotNull().alias("accepted")
     )
@@ -105,8 +105,8 @@ def load_questions(spark: SparkSession, folder: str, out_dir: str | None = None)
         table(spark, folder, "users"), table(spark, folder, "questions"), table(spark, folder, "question_loads")
     )
     out = out_dir or fresh_dir(spark, "load_questions")
-    write_table(res.table, out, "questions")
-    res.rejected.write.parquet(table_path(out, "question_loads_rejected"))
+    write_changes(spark, folder, out, {"questions": res.added}, new=True)
+    res.rejected.write.mode("append").parquet(table_path(out, "question_loads_rejected"))
     return res.report.select(
         "load_seq",
         F.col("new_id").alias("id"),
@@ -139,7 +139,7 @@ def _load_edges(spark: SparkSession, folder: str, edges: str, loads: str, out_di
         loads,
     )
     out = out_dir or fresh_dir(spark, f"load_{edges}")
-    write_table(res.table, out, edges)
+    write_changes(spark, folder, out, {edges: res.added}, new=True)
     accepted = F.col("new_id").isNotNull()
     return res.report.select(
         "load_seq",
@@ -194,7 +194,7 @@ def load_replies(spark: SparkSession, folder: str, out_dir: str | None = None) -
         table(spark, folder, "reply_loads"),
     )
     out = out_dir or fresh_dir(spark, "load_replies")
-    write_table(res.table, out, "replies")
+    write_changes(spark, folder, out, {"replies": res.added}, new=True)
     accepted = F.col("new_id").isNotNull()
     return res.report.select(
         "load_seq",
@@ -210,21 +210,6 @@ def _batches(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in S.LOAD_SCHEMAS}
 
 
-def _write_loaded(
-    new_forum: Forum, report: DataFrame, rejected: DataFrame, out: str, mode: str = "errorifexists"
-) -> None:
-    """Validate, then write the forum tables and the rejected load rows.
-
-    Violations are written first, beside the tables. Faults that the forum had
-    before don't stop a load, but one in a loaded row does, before any table is written.
-    """
-    path = table_path(out, "violations")
-    validate_forum(new_forum).write.mode(mode).parquet(path)
-    require_valid_loads(new_forum.users.sparkSession.read.parquet(path), report)
-    new_forum.write(out, mode)
-    rejected.write.mode(mode).parquet(table_path(out, "rejected_loads"))
-
-
 def load_forum_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Apply the five load batches to the current forum, in order.
 
@@ -232,10 +217,10 @@ def load_forum_batches(spark: SparkSession, folder: str, out_dir: str | None = N
     load rows with their reason, to ``out_dir``; the input stays unchanged.
     Returns ``source, load_seq, new_id, reason`` per load row.
     """
-    current = Forum.read(spark, folder)
-    new_forum, report, rejected = I.load_all_batches(current, _batches(spark, folder))
+    added, report, rejected = I.load_all_batches(forum(spark, folder), _batches(spark, folder))
     out = out_dir or fresh_dir(spark, "load_forum")
-    _write_loaded(new_forum, report, rejected, out)
+    write_changes(spark, folder, out, added, new=True)
+    rejected.write.mode("append").parquet(table_path(out, "rejected_loads"))
     return report
 
 
@@ -248,9 +233,10 @@ def seed_forum_from_scratch(spark: SparkSession, folder: str, out_dir: str | Non
     """
     out = out_dir or fresh_dir(spark, "seed_forum")
     reset_tables(spark, out)
-    empty = Forum.empty(spark)
-    new_forum, report, rejected = I.load_all_batches(empty, _batches(spark, folder))
-    # The empty tables were created by this run, and the load reads in-memory
-    # empty tables, so writing over them reads nothing it replaces.
-    _write_loaded(new_forum, report, rejected, out, mode="overwrite")
+    added, report, rejected = I.load_all_batches(Forum.empty(spark), _batches(spark, folder))
+    require_valid_changes(Forum.empty(spark), added)
+    # The new rows don't depend on the empty tables that this run made.
+    for name, rows in added.items():
+        write_table(rows, out, name, mode="overwrite")
+    rejected.write.mode("overwrite").parquet(table_path(out, "rejected_loads"))
     return report

@@ -1,4 +1,7 @@
-"""Jobs applying the question save log to the questions table."""
+"""Jobs applying the question save log to the questions table.
+
+Saves may name an author who isn't known, so their references aren't checked.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,9 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators import saves as V
-from agora.plans import table
+from agora.plans import table, write_changes
 from agora.session import checkpoint, fresh_dir
-from agora.sources.forum import table_path, write_table
+from agora.sources.forum import table_path
 
 
 def save_insert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -18,7 +21,7 @@ def save_insert(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     ins = checkpoint(V.inserts(questions, table(spark, folder, "question_saves")))
     out = out_dir or fresh_dir(spark, "save_insert")
     added = ins.where(F.col("id").isNotNull()).select("id", "title", "body", "user_id")
-    write_table(questions.unionByName(added), out, "questions")
+    write_changes(spark, folder, out, {"questions": added}, new=True, references=False)
     return ins
 
 
@@ -36,7 +39,7 @@ def save_update(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     questions = table(spark, folder, "questions")
     winners = checkpoint(V.updates(questions, table(spark, folder, "question_saves")).winners)
     out = out_dir or fresh_dir(spark, "save_update")
-    write_table(V.apply_updates(questions, winners), out, "questions")
+    write_changes(spark, folder, out, {"questions": winners.drop("save_id")}, references=False)
     return winners
 
 
@@ -80,9 +83,9 @@ FROM ins
 
 def save_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Classify each save of the log as one batch; writes the resulting table."""
-    actions, result = V.save_batch(table(spark, folder, "questions"), table(spark, folder, "question_saves"))
+    actions, rows = V.save_batch(table(spark, folder, "questions"), table(spark, folder, "question_saves"))
     out = out_dir or fresh_dir(spark, "save_batch")
-    write_table(result, out, "questions")
+    write_changes(spark, folder, out, {"questions": rows}, references=False)
     return actions
 
 
@@ -120,8 +123,8 @@ def save_users_and_replies(
     reports = []
     for name, saves in (("users", user_saves), ("replies", reply_saves)):
         required = [c for c in S.required_columns(name) if c != "id"]
-        actions, result = V.save_records(table(spark, folder, name), saves, "load_seq", required)
-        write_table(result, out, name)
+        actions, rows = V.save_records(table(spark, folder, name), saves, "load_seq", required)
+        write_changes(spark, folder, out, {name: rows}, references=False)
         reports.append(actions.select(F.lit(name).alias("table_name"), "load_seq", "action", "id"))
     return reports[0].unionByName(reports[1])
 

@@ -49,7 +49,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = table_path(folder, table)
     stored = spark.read.parquet(path).schema
     _check_stored_schema(stored, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    # Tables kept in ranges of ids have a column for their folders, too.
+    return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def write_table(df: DataFrame, folder: str, table: str, mode: str = "errorifexists") -> str:

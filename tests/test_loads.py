@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from agora import schema as S
+from agora.functions.ordering import number_rows
+from agora.operators import ingest
 from agora.plans.ingest import load_forum_batches, load_replies, seed_forum_from_scratch
 from agora.sources.forum import read_table
 from tests.conftest import sf_dir
@@ -93,3 +96,31 @@ def test_replies_alone(spark, tmp_path, scale):
     report = load_replies(spark, folder, out_dir=out).collect()
     assert {r.load_seq: (r.id, r.reason) for r in report} == expected and len(report) == len(expected)
     assert _written(spark, out, "replies") == _plain(forum.rows["replies"], "replies")
+
+
+def _reply_loads(parents: list[int | None]) -> list[tuple]:
+    return [(i, "t", parent, "Ada", "b") for i, parent in enumerate(parents, 1)]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_replies_to_replies_of_the_same_batch(spark, monkeypatch, seed):
+    """Against a plain loop over rows; the first batch is one chain of 500 replies."""
+    pick, top = random.Random(seed), 10
+    parents = [top + i if i else None for i in range(500)] if not seed else [
+        pick.choice([None, 3, 4, top + pick.randrange(12), top + max(0, i - pick.randrange(4))]) for i in range(60)
+    ]
+    ids, expected = {3, top}, {}
+    for i, parent in enumerate(parents, 1):
+        expected[i] = max(ids) + 1 if parent is None or parent in ids else None
+        ids |= {expected[i]} - {None}
+    rounds = []
+    monkeypatch.setattr(ingest, "number_rows", lambda *args, **kw: rounds.append(1) or number_rows(*args, **kw))
+    forum = {
+        "users": [(1, "Ada", "L")], "questions": [(1, "t", "b", 1)],
+        "replies": [(3, 1, None, 1, "b"), (top, 1, None, 1, "b")], "reply_loads": _reply_loads(parents),
+    }
+    tables = [spark.createDataFrame(rows, S.ALL_SCHEMAS[name]) for name, rows in forum.items()]
+    report = ingest.load_replies(*tables).report.collect()
+    assert {r.load_seq: r.new_id for r in report} == expected
+    assert {r.load_seq for r in report if r.reason == "unknown_parent"} == {i for i, new in expected.items() if new is None}
+    assert seed or len(rounds) == 1

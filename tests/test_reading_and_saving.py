@@ -13,7 +13,7 @@ from agora.functions.ordering import number_within
 from agora.operators.integrity import (
     IntegrityError,
     removed_rows,
-    require_valid_loads,
+    require_valid_changes,
     split_forum,
     validate_forum,
 )
@@ -147,7 +147,7 @@ def test_saving_rows_of_any_table(spark):
         ],
         "load_seq bigint, id bigint, fname string, lname string",
     )
-    actions, table = save_records(users, saves, "load_seq", ["fname", "lname"])
+    actions, rows = save_records(users, saves, "load_seq", ["fname", "lname"])
     assert sorted(map(tuple, actions.collect())) == [
         (1, "insert", 6),
         (2, "null_value", None),
@@ -159,25 +159,31 @@ def test_saving_rows_of_any_table(spark):
         (8, "null_value", 5),
         (9, "insert", 7),
     ]
-    assert sorted(map(tuple, table.collect())) == [
-        (1, "Ada", "Changed"),
-        (2, "Bo", "M"),
-        (5, "Cy", "N"),
-        (6, "New", "One"),
-        (7, "New", "Two"),
-    ]
+    assert sorted(map(tuple, rows.collect())) == [(1, "Ada", "Changed"), (6, "New", "One"), (7, "New", "Two")]
 
 
-def test_a_broken_loaded_row_stops_a_load_but_older_faults_do_not(spark):
-    violations = spark.createDataFrame(
-        [("replies", "body", "not_null", 3), ("question_likes", "user_id", "foreign_key", 7)],
-        "table_name string, column_name string, rule string, id bigint",
+def test_broken_changes_are_found_and_older_faults_are_not(spark):
+    stored = Forum.empty(spark).replace(
+        users=_table(spark, "users", [(1, "Ada", "L"), (1, None, "L")]),
+        questions=_table(spark, "questions", [(1, "t", "b", 99)]),
+        replies=_table(spark, "replies", [(4, 1, 77, 1, "b")]),
     )
-    schema = "source string, load_seq bigint, new_id bigint, reason string"
-    sound = [("reply_loads", 1, 7, None), ("like_loads", 1, 3, None), ("like_loads", 2, None, "unknown_user")]
-    require_valid_loads(violations, spark.createDataFrame(sound, schema))
-    with pytest.raises(IntegrityError, match="question_likes.user_id foreign_key id=7"):
-        require_valid_loads(violations, spark.createDataFrame([*sound, ("like_loads", 3, 7, None)], schema))
+    sound = {
+        "users": _table(spark, "users", [(2, "Bo", "M")]),
+        "replies": _table(spark, "replies", [(5, 1, 4, 2, "b"), (6, 1, 5, 1, "b"), (7, 1, None, 1, "b")]),
+    }
+    require_valid_changes(stored, sound)
+    for broken, fault in [
+        ((8, 1, 78, 1, "b"), "replies.reference_id foreign_key id=8"),
+        ((8, 1, None, 3, "b"), "replies.user_id foreign_key id=8"),
+        ((8, 1, None, 1, None), "replies.body not_null id=8"),
+        ((7, 1, None, 1, "c"), "replies.id primary_key id=7"),
+        ((None, 1, None, 1, "c"), "replies.id primary_key id=None"),
+    ]:
+        changed = sound | {"replies": sound["replies"].unionByName(_table(spark, "replies", [broken]))}
+        with pytest.raises(IntegrityError, match=fault):
+            require_valid_changes(stored, changed)
+    require_valid_changes(stored, {"replies": _table(spark, "replies", [(8, 66, 78, 3, "b")])}, references=False)
 
 
 def test_latest_saves_win_unless_they_differ(spark):
