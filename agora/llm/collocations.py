@@ -33,9 +33,12 @@ PER_LANGUAGE = 2000
 SLICE_BYTES = 4 << 20
 #: Bits for each frequent phrase, and the most a bit table has: 64 MB for each length are sent to every executor at most.
 BITS_PER_PHRASE, MOST_BITS = 32, 1 << 29
+#: Elements of stripes that a task adds up before it hands them on.
+HELD_ELEMENTS = 1_000_000
 #: Parts of a language that are ranked by themselves before the language is.
 RANKED_PARTS = 64
 
+_ELEMENTS = ["lang", "prefix", "next", "count"]
 _BREAK, _BLANK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
@@ -85,32 +88,43 @@ class Words:
         """Whether the phrase of ``length`` words from each place on lies in one piece."""
         return self.pieces[length - 1 :] == self.pieces[: len(self.pieces) - length + 1]
 
-    def stripes(self, length: int, places: np.ndarray) -> pa.RecordBatch:
-        """For each phrase of ``length`` words at ``places``, the words that follow it and how often."""
+    def stripes(self, length: int, places: np.ndarray) -> pa.Table:
+        """For each phrase of ``length`` words at ``places``, the words that follow it and how often, one in a row."""
         size = len(self.words)
         phrase = self.lang_codes[places]
         for i in range(length):
             phrase = np.unique(phrase * size + self.codes[places + i], return_inverse=True)[1]
         _, first, counts = np.unique(phrase * size + self.codes[places + length], return_index=True, return_counts=True)
-        phrase, at = phrase[first], places[first]
-        starts = np.flatnonzero(np.append(True, np.diff(phrase) != 0)[: len(phrase)])
-        ends = np.append(starts, len(phrase)).astype(np.int32)
-        heads = at[starts]
-        words = [self.words.take(pa.array(self.codes[heads + i])) for i in range(length)]
-        prefix = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_utf8())) if words else pa.array([""] * len(heads), pa.large_utf8())
-        elements = [self.words.take(pa.array(self.codes[at + length])).cast(pa.utf8()), pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(
-            [self.langs.take(pa.array(self.lang_codes[heads])), prefix.cast(pa.utf8()),
-             pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(elements, ["next", "count"]))],
-            ["lang", "prefix", "stripe"],
-        )
-
-    def others(self, places: np.ndarray) -> pa.RecordBatch:
+        at = places[first]
+        words = [self.words.take(pa.array(self.codes[at + i])) for i in range(length)]
+        prefix = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_utf8())) if words else pa.array([""] * len(at), pa.large_utf8())
+        return pa.table([
+            self.langs.take(pa.array(self.lang_codes[at])), prefix.cast(pa.utf8()),
+            self.words.take(pa.array(self.codes[at + length])).cast(pa.utf8()), pa.array(counts.astype(np.int64)),
+        ], _ELEMENTS)
+
+    def others(self, places: np.ndarray) -> pa.Table:
         """The number of words at ``places`` in each language, without the words."""
         counts = np.bincount(self.lang_codes[places], minlength=len(self.langs))
-        elements = pa.StructArray.from_arrays([pa.nulls(len(counts), pa.utf8()), pa.array(counts.astype(np.int64))], ["next", "count"])
-        stripes = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32), elements)
-        return pa.RecordBatch.from_arrays([self.langs, pa.array([""] * len(counts)), stripes], ["lang", "prefix", "stripe"])
+        size = len(counts)
+        return pa.table([self.langs, pa.array([""] * size), pa.nulls(size, pa.utf8()), pa.array(counts.astype(np.int64))], _ELEMENTS)
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    """The elements of several stripes, each once."""
+    summed = pa.concat_tables(parts).group_by(_ELEMENTS[:3], use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns([*_ELEMENTS[:3], "count"])
+
+
+def _in_stripes(elements: pa.Table) -> pa.RecordBatch:
+    """A row for each phrase, with the words that follow it."""
+    elements = elements.sort_by([("lang", "ascending"), ("prefix", "ascending")]).combine_chunks()
+    lang, prefix, following, count = (column.combine_chunks() for column in elements.columns)
+    keys = [column.dictionary_encode().indices.to_numpy() for column in (lang, prefix)]
+    starts = np.flatnonzero(np.append(True, (np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0))[: len(count)])
+    stripes = pa.StructArray.from_arrays([following, count], ["next", "count"])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(count)).astype(np.int32), stripes)
+    return pa.RecordBatch.from_arrays([lang.take(pa.array(starts)), prefix.take(pa.array(starts)), lists], ["lang", "prefix", "stripe"])
 
 
 def _frequent_hashes(texts: DataFrame, length: int, shorter, least_count: int) -> DataFrame:
@@ -152,14 +166,20 @@ def next_words(texts: DataFrame, tables: list) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for rows, data, at in slices(batches, "text", SLICE_BYTES):
             words = Words(data, at, rows.column(0))
             for length, table in enumerate(tables[: len(words.codes)]):
                 known = words.frequent(length + 1, table.value)
-                if len(places := np.flatnonzero(known & words.within(length + 1))):
-                    yield words.stripes(length, places)
+                held.append(words.stripes(length, np.flatnonzero(known & words.within(length + 1))))
                 if not length:
-                    yield words.others(~known)
+                    held.append(words.others(~known))
+            if sum(map(len, held)) > HELD_ELEMENTS:
+                held = [_added_up(held)]
+                if len(held[0]) > HELD_ELEMENTS // 2:
+                    yield _in_stripes(held.pop())
+        if held:
+            yield _in_stripes(_added_up(held))
 
     stripes = texts.transform(small_batches).mapInArrow(count, "lang string, prefix string, stripe array<struct<next:string,count:bigint>>")
     return stripes.select("lang", "prefix", F.inline("stripe")).groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from agora.llm import collocations as module
 from agora.llm.collocations import collocations, top_collocations
 
 
@@ -57,6 +58,13 @@ def test_counts_and_scores(spark, rows):
         assert sorted(map(tuple, collocations(documents, least).collect())) == plain(rows, least)
 
 
+def test_stripes_handed_on_in_parts(spark, rows, monkeypatch):
+    monkeypatch.setattr(module, "HELD_ELEMENTS", 50)
+    monkeypatch.setattr(module, "SLICE_BYTES", 300)
+    documents = spark.createDataFrame(rows, "lang string, text string").repartition(2)
+    assert sorted(map(tuple, collocations(documents, 3).collect())) == plain(rows, 3)
+
+
 def test_ranks(spark, rows, tmp_path):
     spark.createDataFrame(rows, "lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
     expected, n = [], 7
