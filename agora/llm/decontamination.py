@@ -257,7 +257,7 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add ``_words``, ``_spans`` and ``_items`` to every document.
+    """Add ``_words``, ``_spans`` and ``_items`` to every document, in place of columns named so.
 
     ``_words`` counts its words, ``_spans`` are the merged ranges of words inside
     benchmark phrases and ``_items`` the sorted ids of the items they come from.
@@ -272,7 +272,7 @@ def find_contamination(
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    found = documents.withColumns(
+    found = documents.drop("_words", "_spans", "_items").withColumns(
         {"_words": F.lit(0).cast("bigint"), "_spans": F.lit(None).cast(SPAN), "_items": F.lit(None).cast("array<string>")}
     )
     schema = found.schema
@@ -315,8 +315,11 @@ def decontaminate(
     Each merged span goes from its first word to its last; what stands around
     it stays, as do all documents and their other columns.
     """
-    found = find_contamination(documents, benchmark, text, window)
-    return found.transform(small_batches).mapInArrow(lambda batches: _cut(batches, text), documents.schema)
+    names = [f"c{i}" for i in range(len(documents.columns))]
+    plain = documents.toDF(*names)  # so that no column can clash with those added here
+    column = names[documents.columns.index(text)]
+    found = find_contamination(plain, benchmark, column, window)
+    return found.transform(small_batches).mapInArrow(lambda batches: _cut(batches, column), plain.schema).toDF(*documents.columns)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,6 +178,12 @@ def without_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS,
     Of repeated rows with that id, one stays. Different texts under one id are
     different documents. Documents with a null id stay.
     """
+    # Other columns get plain names, so that none can clash with those added here.
+    names = [name if name in ("doc_id", "text") else f"c{i}" for i, name in enumerate(documents.columns)]
+    return _first_of_each_group(documents.toDF(*names), shingle, max_bits).toDF(*documents.columns)
+
+
+def _first_of_each_group(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     rows = _grouped(documents.select("doc_id", "text"), shingle, max_bits).where("doc_id is not null")
     ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("first").alias("first"))
     # Ids that don't stay as they are: of those with a first row, some rows stay.

@@ -22,11 +22,11 @@ def sentence(seed: int, size: int) -> str:
 
 
 #: Columns named like those that operators add, to see that they don't clash.
-SCHEMA = "doc_id bigint, text string, doc bigint, ranges string, _spans string, fingerprint int, print int"
+SCHEMA = "doc_id bigint, text string, doc bigint, ranges string, _spans string, fingerprint int, print int, _digest int"
 
 
 def table(spark, texts):
-    rows = [(i, t, 0, None, None, 1, None) for i, t in enumerate(texts)]
+    rows = [(i, t, 0, None, "own", 1, None, 5) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -44,7 +44,7 @@ def encoding():
 def test_contamination_equals_a_direct_search(spark):
     items = [(1, sentence(10, 25)), (2, sentence(11, 4)), (3, None), (4, "..."), (None, sentence(12, 12)), (5, sentence(10, 25))]
     texts = [*ODD, "a " + items[0][1].upper() + ", b", items[1][1] + "! " + sentence(13, 50) + " " + items[1][1], items[4][1], items[0][1][:60]]
-    docs, benchmark = table(spark, texts).drop("_spans"), spark.createDataFrame(items, "item_id bigint, text string")
+    docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")
     pattern, windows = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), {}
     for key, text in items:
         words = pattern.findall((text or "").lower())
@@ -62,12 +62,14 @@ def test_contamination_equals_a_direct_search(spark):
             row = found[i]
             assert (row._words, row._items) == (len(words), sorted(named))
             assert {n for s in row._spans for n in range(s.start, s.end)} == hit
-    cleaned = {r.doc_id: r.text for r in decontamination.decontaminate(docs, benchmark).collect()}
+    kept = decontamination.decontaminate(docs, benchmark).collect()
+    assert {r._spans for r in kept} == {"own"}
+    cleaned = {r.doc_id: r.text for r in kept}
     assert cleaned[7] == "a , b" and cleaned[0] is None and cleaned[4] == texts[4]
 
 
 def test_no_documents_and_no_benchmark(spark):
-    docs, benchmark = table(spark, ODD).drop("_spans"), spark.createDataFrame([], "item_id bigint, text string")
+    docs, benchmark = table(spark, ODD), spark.createDataFrame([], "item_id bigint, text string")
     assert {len(r._spans) for r in decontamination.find_contamination(docs, benchmark).collect()} == {0}
     assert decontamination.decontaminate(docs.limit(0), benchmark).count() == 0
 
@@ -155,8 +157,9 @@ def test_one_document_of_each_group_stays(spark):
 def test_one_of_repeated_rows_stays_and_other_texts_of_its_id_too(spark):
     a, b, c = sentence(50, 90), sentence(51, 90), sentence(52, 90)
     rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (3, c), (4, b), (5, c), (6, None), (6, ""), (0, b), (None, a), (None, a)]
-    documents = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id bigint, text string, fingerprint int")
+    documents = spark.createDataFrame([(i, t, 7, 8) for i, t in rows], "doc_id bigint, text string, _print int, _digest int")
     kept = simhash.without_near_duplicates(documents)
+    assert {(r._print, r._digest) for r in kept.collect()} == {(7, 8)}
     found = [(r.doc_id, r.text or "") for r in kept.collect()]
     assert kept.columns == documents.columns
     assert sorted(found, key=str) == sorted([(0, b), (1, a), (3, c), (6, ""), (None, a), (None, a)], key=str)
