@@ -25,6 +25,7 @@ from agora.sources.stream import (
     changelog_sink,
     read_changelog,
     read_current,
+    read_upserts,
     stream_table,
     upsert_sink,
     versions_sink,
@@ -54,13 +55,48 @@ def stream_like_counts(
 ) -> DataFrame:
     """``question_id, num_likes`` from likes read as a stream; copies of an id count once.
 
-    Every batch brings the counts table under ``<out>/counts`` up to date.
+    Every batch brings the counts under ``<out>/counts`` up to date, writing only those that it changes.
     """
     out = out_dir or fresh_dir(spark, "stream_like_counts")
     likes = stream_table(spark, folder, "question_likes", max_files_per_trigger)
     counts = likes.dropDuplicates(["id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
     _run(counts, out, "update", upsert_sink(f"{out}/counts", ["question_id"]))
-    return read_current(spark, f"{out}/counts", "question_id bigint, num_likes bigint")
+    return read_upserts(spark, f"{out}/counts", "question_id bigint, num_likes bigint", ["question_id"])
+
+
+def _live_top(spark: SparkSession, folder: str, out: str, counts: DataFrame, n: int) -> DataFrame:
+    """Publish the ``n`` questions with the largest counts after every batch of ``id`` and a count.
+
+    Counts only grow, so a batch can only bring questions into the ranking whose
+    count it changes: these are compared with the leaders so far. The first batch of
+    a run ranks all counts, as questions may have been added since the last run.
+    """
+    questions = table(spark, folder, "questions").select("id", "title")
+    count = counts.columns[1]
+    counts_schema, top_schema = f"id bigint, {count} bigint", f"position int, id bigint, title string, {count} bigint"
+    save_counts = upsert_sink(f"{out}/counts", ["id"])
+    published: list[int] = []
+
+    def ranked(changed: DataFrame, _batch_id: int) -> DataFrame:
+        if published:
+            leaders = read_current(spark, f"{out}/top", top_schema).select("id", count)
+            rivals = changed.unionByName(leaders).groupBy("id").agg(F.max(count).alias(count))
+        else:
+            rivals = read_upserts(spark, f"{out}/counts", counts_schema, ["id"])
+        top = top_n(rivals.join(questions, "id"), [F.desc(count), F.asc("id")], n)
+        return top.select("position", "id", "title", count)
+
+    save_top = versions_sink(f"{out}/top", ranked)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        save_counts(changed, batch_id)
+        save_top(changed, batch_id)
+        published.append(batch_id)
+        changed.unpersist()
+
+    _run(counts, out, "update", publish)
+    return read_current(spark, f"{out}/top", top_schema)
 
 
 def stream_top_followed(
@@ -72,16 +108,9 @@ def stream_top_followed(
 ) -> DataFrame:
     """The live top ``n`` followed questions, republished after every batch."""
     out = out_dir or fresh_dir(spark, "stream_top_followed")
-    questions = table(spark, folder, "questions").select("id", "title")
     follows = stream_table(spark, folder, "question_follows", max_files_per_trigger)
     counts = follows.groupBy(F.col("question_id").alias("id")).agg(F.count(F.lit(1)).alias("num_follows"))
-
-    def publish(all_counts: DataFrame, _batch_id: int) -> DataFrame:
-        ranked = top_n(all_counts.join(questions, "id"), [F.desc("num_follows"), F.asc("id")], n)
-        return ranked.select("position", "id", "title", "num_follows")
-
-    _run(counts, out, "complete", versions_sink(f"{out}/top", publish))
-    return read_current(spark, f"{out}/top", "position int, id bigint, title string, num_follows bigint")
+    return _live_top(spark, folder, out, counts, n)
 
 
 def stream_top_liked(
@@ -93,18 +122,11 @@ def stream_top_liked(
 ) -> DataFrame:
     """The live top ``n`` liked questions; copies of a like id count once."""
     out = out_dir or fresh_dir(spark, "stream_top_liked")
-    questions = table(spark, folder, "questions").select("id", "title")
     likes = stream_table(spark, folder, "question_likes", max_files_per_trigger)
     counts = likes.dropDuplicates(["id"]).groupBy(F.col("question_id").alias("id")).agg(
         F.count(F.lit(1)).alias("num_likes")
     )
-
-    def publish(all_counts: DataFrame, _batch_id: int) -> DataFrame:
-        ranked = top_n(all_counts.join(questions, "id"), [F.desc("num_likes"), F.asc("id")], n)
-        return ranked.select("position", "id", "title", "num_likes")
-
-    _run(counts, out, "complete", versions_sink(f"{out}/top", publish))
-    return read_current(spark, f"{out}/top", "position int, id bigint, title string, num_likes bigint")
+    return _live_top(spark, folder, out, counts, n)
 
 
 def stream_saves_per_hour(
@@ -130,7 +152,9 @@ def stream_saves_per_hour(
     )
     # Inserts share the NULL id, which the stored table keeps as a key of its own.
     _run(per_key, out, "update", upsert_sink(f"{out}/hour_question", ["window_start", "id"]))
-    current = read_current(spark, f"{out}/hour_question", "window_start timestamp, id bigint, n bigint")
+    current = read_upserts(
+        spark, f"{out}/hour_question", "window_start timestamp, id bigint, n bigint", ["window_start", "id"]
+    )
     return current.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("num_saves"),
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("num_inserts"),
@@ -226,6 +250,16 @@ def _with_saves(base: DataFrame, current: DataFrame) -> DataFrame:
     return existing.unionByName(inserted)
 
 
+def saved_questions(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The questions table as :func:`stream_question_saves` keeps it in ``out_dir``, at any time during or after a run.
+
+    Saves are laid over the questions in ``folder`` when the table is read, so a
+    batch never rewrites questions that it doesn't change.
+    """
+    targets = read_upserts(spark, f"{out_dir}/targets", _SAVE_TARGETS, ["is_insert", "target"])
+    return _with_saves(table(spark, folder, "questions"), targets)
+
+
 def stream_question_saves(
     spark: SparkSession,
     folder: str,
@@ -241,12 +275,11 @@ def stream_question_saves(
     question keeps its old values. These are commutative minimum and maximum
     aggregates, so arrival order, late rows, batching and copies of a save do
     not change them. Inserts are known by their save id alone, so questions that
-    are added to the table between two runs cannot mix them up. When the result
-    is written, an insert becomes question ``M + save_id``, where M is the
+    are added to the table between two runs cannot mix them up. When the table
+    is read, an insert becomes question ``M + save_id``, where M is the
     largest id of the questions table at that time.
     """
     out = out_dir or fresh_dir(spark, "stream_question_saves")
-    base = table(spark, folder, "questions")
     saves = stream_table(spark, folder, "question_saves", max_files_per_trigger)
     valid = saves.where(F.col("title").isNotNull() & F.col("body").isNotNull())
     keyed = valid.select(
@@ -275,19 +308,8 @@ def stream_question_saves(
         F.col("low.user_id").alias("l_user"),
         F.col("first.save_id").alias("save_id"),
     )
-    save_targets = upsert_sink(f"{out}/targets", ["is_insert", "target"])
-
-    def current(_batch: DataFrame | None = None, _batch_id: int | None = None) -> DataFrame:
-        return _with_saves(base, read_current(spark, f"{out}/targets", _SAVE_TARGETS))
-
-    save_questions = versions_sink(f"{out}/questions", current)
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        save_targets(batch, batch_id)
-        save_questions(batch, batch_id)
-
-    _run(flat, out, "update", save)
-    return current()
+    _run(flat, out, "update", upsert_sink(f"{out}/targets", ["is_insert", "target"]))
+    return saved_questions(spark, folder, out)
 
 
 def stream_reply_notices(

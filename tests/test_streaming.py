@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from agora.operators.saves import apply_saves
 from agora.sources.forum import read_table
-from agora.sources.stream import read_current
+from agora.sources.stream import read_upserts, upsert_sink
 from agora.streaming import jobs
 from tests.compare import duck, same_rows
 from tests.conftest import sf_dir
@@ -104,8 +104,48 @@ def test_stored_tables_are_current_after_every_batch(spark):
     _split_copy(source, inputs, ["question_saves", "question_likes"], parts=4, upto=4)
     saved = jobs.stream_question_saves(spark, inputs, out_dir=f"{out}/saves", max_files_per_trigger=1)
     counts = jobs.stream_like_counts(spark, inputs, out_dir=f"{out}/likes", max_files_per_trigger=1)
-    for result, path in ((saved, f"{out}/saves/questions"), (counts, f"{out}/likes/counts")):
-        assert sorted(os.listdir(path)) == ["version=2", "version=3"]
-        stored = read_current(spark, path, result.schema.simpleString()[7:-1].replace(":", " "))
-        ok, why = same_rows(stored.collect(), result.collect())
-        assert ok, why
+    stored = jobs.saved_questions(spark, inputs, f"{out}/saves")
+    ok, why = same_rows(stored.collect(), saved.collect())
+    assert ok, why
+    stored = read_upserts(spark, f"{out}/likes/counts", "question_id bigint, num_likes bigint", ["question_id"])
+    ok, why = same_rows(stored.collect(), counts.collect())
+    assert ok, why
+    for path in (f"{out}/saves/targets", f"{out}/likes/counts"):
+        assert sorted(os.listdir(path)) == ["batches=0-1", "batches=0-3", "batches=2-2"]
+
+
+def test_upserts_write_what_a_batch_changes(spark):
+    out, schema = tempfile.mkdtemp(prefix="agora-upserts-"), "k string, v int"
+    batches = [[(f"k{i}", 0) for i in range(50)] + [(None, 0)], [("k1", 1)], [("k1", 2), ("new", 2)], [], [(None, 4)], [("k2", 5)], [("k1", 6)]]
+    expected: dict = {}
+    sink = upsert_sink(out, ["k"])
+    assert read_upserts(spark, out, schema, ["k"]).count() == 0
+    for number, rows in enumerate(batches):
+        if number == 5:  # a new run, which begins by repeating the last batch of the one before
+            sink = upsert_sink(out, ["k"])
+            sink(spark.createDataFrame(batches[4], schema), 4)
+        sink(spark.createDataFrame(rows, schema), number)
+        expected.update(rows)
+        got = read_upserts(spark, out, schema, ["k"]).collect()
+        assert len(got) == len(expected) and dict(map(tuple, got)) == expected
+    # The first, large batch was last written with the fourth; later ones stand beside it.
+    assert spark.read.schema(schema).parquet(f"{out}/batches=6-6").collect() == [("k1", 6)]
+    assert {"batches=0-3", "batches=4-5", "batches=6-6"} <= set(os.listdir(out))
+
+
+def test_live_ranking_sees_questions_added_between_runs(spark):
+    inputs, out = tempfile.mkdtemp(prefix="agora-stream-in-"), tempfile.mkdtemp(prefix="agora-stream-out-")
+    follows = [[(1, 1, 7), (2, 2, 7), (3, 1, 8)], [(4, 3, 8), (5, 4, 8), (6, 1, 9)], [(7, 5, 9)]]
+
+    def store(name: str, rows: list, schema: str) -> None:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{inputs}/{name}.parquet")
+
+    store("questions", [(8, "eight", "", 1), (9, "nine", "", 1)], "id bigint, title string, body string, user_id bigint")
+    for rows in follows[:2]:
+        store("question_follows", rows, "id bigint, user_id bigint, question_id bigint")
+    got = jobs.stream_top_followed(spark, inputs, out_dir=out, max_files_per_trigger=1, n=2).collect()
+    assert sorted(map(tuple, got)) == [(1, 8, "eight", 3), (2, 9, "nine", 1)]
+    store("questions", [(7, "seven", "", 1)], "id bigint, title string, body string, user_id bigint")
+    store("question_follows", follows[2], "id bigint, user_id bigint, question_id bigint")
+    got = jobs.stream_top_followed(spark, inputs, out_dir=out, max_files_per_trigger=1, n=2).collect()
+    assert sorted(map(tuple, got)) == [(1, 8, "eight", 3), (2, 7, "seven", 2)]
