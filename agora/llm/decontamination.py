@@ -13,7 +13,7 @@ phrases that is nearly all text, and the index stays far smaller than its shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +26,8 @@ from agora.llm.textbytes import LOWER, slices, small_batches
 from agora.session import checkpoint
 
 WINDOW_WORDS = 10
-#: Benchmark text searched for in one pass over the documents. Cutting it into phrases takes 80 times that in memory.
-BLOCK_BYTES = 4 << 20
+#: Benchmark text searched for in one pass over the documents.
+BLOCK_BYTES = 32 << 20
 SAMPLE_EVERY = 8
 
 #: Bytes that belong to words: 0-9, a-z (after lower-casing) and everything beyond ASCII.
@@ -67,40 +67,91 @@ def find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class Phrases:
-    """The distinct windows of a block of benchmark items, ready to be searched."""
+    """The distinct windows of a block of benchmark items, ready to be searched.
+
+    A window is a place in the items' words, so a word is stored once and not in
+    each window that it is part of.
+    """
 
     hashes: np.ndarray  # of the known words, ascending; a word's code is its place here, from 1
     words: list[bytes]
-    codes: np.ndarray  # a row for each phrase, right-aligned, 0 before shorter ones
+    twins: dict[bytes, int]  # codes of words that share their hash with another one before them
+    codes: np.ndarray  # of all items' words, one item after another
+    starts: np.ndarray  # first place in ``codes`` of each phrase
     lengths: np.ndarray
-    items: list[tuple[str, ...]]  # ids of the items each phrase comes from
+    names: list[str]
+    named: np.ndarray  # numbers of the items that have each phrase, phrase by phrase
+    edges: np.ndarray  # where each phrase begins in ``named``
+
+    def matrix(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        """A row of codes for each of the ``chosen`` phrases, right-aligned, 0 before shorter ones."""
+        place = np.arange(width) - (width - self.lengths[chosen, None])
+        return np.where(place < 0, 0, self.codes[self.starts[chosen, None] + np.maximum(place, 0)])
 
+    def within(self, present: np.ndarray) -> np.ndarray:
+        """The phrases all of whose words are ``present``, a flag for each code."""
+        absent = np.append(0, np.cumsum(~present[self.codes], dtype=np.int32))
+        return np.flatnonzero(absent[self.starts + self.lengths] == absent[self.starts])
 
-def phrases_of(items: list[tuple], window: int = WINDOW_WORDS) -> Phrases:
+    def items_of(self, phrases: Iterable[int]) -> set[str]:
+        """Ids of the items that have any of the phrases."""
+        return {self.names[i] for phrase in phrases for i in self.named[self.edges[phrase] : self.edges[phrase + 1]].tolist()}
+
+
+def phrases_of(items: Iterable[tuple], window: int = WINDOW_WORDS) -> Phrases:
     """Cut ``(item_id, text)`` rows into phrases of ``window`` words.
 
     An item with fewer words is one phrase; one without words gives none.
     """
-    texts = [(key, (text or "").encode().translate(bytes(LOWER))) for key, text in items]
-    found: dict[tuple[bytes, ...], set[str]] = {}
-    for key, text in texts:
-        starts, ends, _ = find_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-        words = [text[a:b] for a, b in zip(starts, ends)]
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(tuple(words[i : i + window]), set()).update([] if key is None else [str(key)])
-    joined = sorted({w for phrase in found for w in phrase})
-    ends = np.cumsum([0, *map(len, joined)])
-    hashes = find_words(np.frombuffer(b"".join(joined), np.uint8), ends)[2]
-    order = np.argsort(hashes)
-    hashes, words = hashes[order], [joined[i] for i in order]
-    if len(np.unique(hashes)) < len(hashes):
-        raise ValueError("two benchmark words share a hash")
-    code = {w: i + 1 for i, w in enumerate(words)}
-    lengths = np.array([len(p) for p in found], np.int64)
-    codes = np.zeros((len(found), window), np.int64)
-    for row, phrase in zip(codes, found):
-        row[window - len(phrase) :] = [code[w] for w in phrase]
-    return Phrases(hashes, words, codes, lengths, [tuple(sorted(v)) for v in found.values()])
+    numbers: dict[bytes, int] = {}
+    keys, texts = [], [np.zeros(0, np.int32)]
+    for key, text in items:
+        data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
+        starts, ends, _ = find_words(data, np.array([0, len(data)]))
+        raw = data.tobytes()
+        found = (numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(starts.tolist(), ends.tolist()))
+        texts.append(np.fromiter(found, np.int32, len(starts)))
+        keys.append(key)
+    words = list(numbers)
+    hashes = find_words(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))[2]
+    order = np.argsort(hashes, kind="stable")
+    again = np.append(False, np.diff(hashes[order]) == 0)[: len(words)]
+    order = np.concatenate([order[~again], order[again]])
+    code = np.zeros(len(words), np.int32)
+    code[order] = np.arange(1, len(words) + 1)
+    words, alone = [words[i] for i in order], len(words) - int(again.sum())
+    known, codes = hashes[order[:alone]], code[np.concatenate(texts)]
+
+    sizes = np.array([len(text) for text in texts[1:]], np.int64)
+    count = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+    owner = np.repeat(np.arange(len(sizes)), count)
+    starts = np.arange(len(owner)) + np.repeat((np.cumsum(sizes) - sizes) - (np.cumsum(count) - count), count)
+    lengths = np.minimum(sizes, window)[owner]
+
+    def following(i: int) -> np.ndarray:
+        """The code at place ``i`` of each window, 0 behind shorter ones."""
+        return np.where(i < lengths, codes[np.minimum(starts + i, len(codes) - 1)], 0) if len(codes) else codes
+
+    mixed = np.zeros(len(owner), np.uint64)
+    for i in range(window):
+        mixed = (mixed + following(i).astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
+        mixed ^= mixed >> np.uint64(32)
+    # Equal windows lie together now; their words tell where the next phrase begins.
+    order = np.argsort(mixed, kind="stable")
+    fresh = np.append(True, np.zeros(max(0, len(order) - 1), bool))[: len(order)]
+    for i in range(window):
+        column = following(i)[order]
+        fresh[1:] |= column[1:] != column[:-1]
+    first = order[fresh]
+    phrase = np.cumsum(fresh) - 1
+    has_name = np.array([key is not None for key in keys], bool)[owner[order]]
+    pairs = np.unique(phrase[has_name] * len(keys) + owner[order][has_name])
+    edges = np.searchsorted(pairs, np.arange(len(first) + 1) * len(keys))
+    return Phrases(
+        known, words, {word: i + 1 for i, word in enumerate(words) if i >= alone}, codes,
+        starts[first].astype(np.int32), lengths[first].astype(np.int32),
+        [str(key) for key in keys], (pairs % max(1, len(keys))).astype(np.int32), edges.astype(np.int32),
+    )
 
 
 class FMIndex:
@@ -197,13 +248,13 @@ def find_phrases(
         wrong = [i for i in kept.tolist() if text[starts[i] : ends[i]] != phrases.words[code[i] - 1]]
         if not wrong:
             break
-        code[wrong] = 0  # another word with the same hash
+        code[wrong] = [phrases.twins.get(text[starts[i] : ends[i]], 0) for i in wrong]  # other words with the same hash
     text_codes = np.where(wall, 0, code[np.minimum(word, len(code) - 1)])
     # A phrase with a word that the shard lacks needs no search.
     present = np.bincount(text_codes, minlength=len(phrases.words) + 1) > 0
-    asked = np.flatnonzero(present[phrases.codes].all(axis=1))
+    asked = phrases.within(present)
     index = FMIndex(text_codes)
-    low, high = index.search(phrases.codes[asked])
+    low, high = index.search(phrases.matrix(asked, int(phrases.lengths.max())))
     count = high - low
     number = np.repeat(asked, count)
     rows = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
@@ -224,13 +275,13 @@ def _scan(batches: Iterator[pa.RecordBatch], text: str, phrases: Phrases) -> Ite
         first, number = find_phrases(data, starts, ends, hashes, owner, phrases)
         hits: dict[int, tuple[list, set]] = {}
         for doc, word, phrase in sorted(zip(owner[first].tolist(), (first - edge[owner[first]]).tolist(), number.tolist())):
-            spans, items = hits.setdefault(doc, ([], set()))
+            spans, matched = hits.setdefault(doc, ([], set()))
             spans.append((word, word + int(phrases.lengths[phrase])))
-            items.update(phrases.items[phrase])
+            matched.add(phrase)
         old_spans, old_items = rows.column("_spans"), rows.column("_items")
         merged, named = [], []
         for i in range(rows.num_rows):
-            spans, items = hits.get(i, ([], set()))
+            spans, matched = hits.get(i, ([], set()))
             spans = sorted(spans + [(s["start"], s["end"]) for s in old_spans[i].as_py() or []])
             joined: list[list[int]] = []
             for a, b in spans:
@@ -239,7 +290,7 @@ def _scan(batches: Iterator[pa.RecordBatch], text: str, phrases: Phrases) -> Ite
                 else:
                     joined.append([a, b])
             merged.append([{"start": a, "end": b} for a, b in joined])
-            named.append(sorted(items.union(old_items[i].as_py() or [])))
+            named.append(sorted(phrases.items_of(matched).union(old_items[i].as_py() or [])))
         new = {
             "_words": pa.array(np.diff(edge), pa.int64()),
             "_spans": pa.array(merged, _ARROW_SPAN),
@@ -278,8 +329,8 @@ def find_contamination(
     schema = found.schema
     for block in range(blocks):
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        phrases = phrases_of([tuple(r) for r in part.toLocalIterator()], window)
-        found = found.transform(small_batches).mapInArrow(lambda batches, p=phrases: _scan(batches, text, p), T.StructType(
+        phrases = documents.sparkSession.sparkContext.broadcast(phrases_of(part.toLocalIterator(), window))
+        found = found.transform(small_batches).mapInArrow(lambda batches, p=phrases: _scan(batches, text, p.value), T.StructType(
             [T.StructField(f.name, f.dataType) for f in schema]
         ))
         if block + 1 < blocks:

@@ -148,8 +148,13 @@ def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     prints = checkpoint(fingerprints(documents, shingle=shingle))
     classes = prints.where("doc_id is not null").groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id"))
     labels = component_labels(near_fingerprints(classes.select(F.col("print").alias("id"), "print"), max_bits))
-    first = F.min(F.struct("id", "print")).over(Window.partitionBy(F.coalesce("component", "print")))
-    groups = classes.join(labels, F.col("print") == F.col("node"), "left").select(F.col("print").alias("fingerprint"), first.alias("_first"))
+    members = labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
+    # The smallest of each group comes from a grouped minimum, as a group can hold a large part of all fingerprints.
+    firsts = members.join(classes, F.col("node") == F.col("print")).groupBy("component").agg(F.min(F.struct("id", "print")).alias("_first"))
+    linked = members.join(firsts, "component").select("node", "_first")
+    groups = classes.join(linked, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("fingerprint"), F.coalesce("_first", F.struct("id", "print")).alias("_first")
+    )
     known = F.col("doc_id").isNotNull()
     return prints.join(groups, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(known, F.col("_first.id")).alias("component_id"),

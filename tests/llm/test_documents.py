@@ -68,6 +68,26 @@ def test_contamination_equals_a_direct_search(spark):
     assert cleaned[7] == "a , b" and cleaned[0] is None and cleaned[4] == texts[4]
 
 
+def test_benchmark_words_that_share_a_hash(monkeypatch):
+    whole = decontamination.find_words
+
+    def weak(data, at):
+        starts, ends, hashes = whole(data, at)
+        return starts, ends, hashes % 3
+
+    monkeypatch.setattr(decontamination, "find_words", weak)
+    text, other = sentence(20, 40), sentence(21, 40)
+    phrases = decontamination.phrases_of([("x", text), ("y", " ".join(text.split()[:15]))])
+    assert phrases.twins
+    data = decontamination.LOWER[np.frombuffer(f"{other} {text} {other}".encode(), np.uint8)]
+    starts, ends, hashes = weak(data, np.array([0, len(data)]))
+    first, number = decontamination.find_phrases(data, starts, ends, hashes, np.zeros(len(starts), int), phrases)
+    assert sorted(first.tolist()) == list(range(40, 71))
+    assert {i: phrases.items_of([p]) for i, p in zip(first.tolist(), number.tolist())} == {
+        i: {"x", "y"} if i < 46 else {"x"} for i in range(40, 71)
+    }
+
+
 def test_no_documents_and_no_benchmark(spark):
     docs, benchmark = table(spark, ODD), spark.createDataFrame([], "item_id bigint, text string")
     assert {len(r._spans) for r in decontamination.find_contamination(docs, benchmark).collect()} == {0}
