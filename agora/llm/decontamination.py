@@ -26,8 +26,8 @@ from agora.llm.textbytes import LOWER, slices, small_batches
 from agora.session import checkpoint
 
 WINDOW_WORDS = 10
-#: Benchmark text searched for in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text searched for in one pass over the documents. Cutting it into phrases takes 40 times that in memory.
+BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 8
 
 #: Bytes that belong to words: 0-9, a-z (after lower-casing) and everything beyond ASCII.
