@@ -33,9 +33,22 @@ def _repeated_ids(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_rows(rows: DataFrame) -> DataFrame:
+    """Ids of all ranges that hold a NULL or repeated id.
+
+    A range whose rows outnumber the bits of its ids holds repeats. Tables are stored
+    by id, so a task meets few ranges, and a clean table shuffles a bit for each id.
+    """
+    ids = rows.select("id", F.bitmap_bucket_number("id").alias("_range"))
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id")))
+    ranges = ids.groupBy("_range").agg(F.count("*").alias("_rows"), bits.alias("_ids"))
+    suspect = ranges.where("_range IS NULL OR _rows > _ids").select(F.col("_range").alias("_suspect"))
+    return ids.join(suspect, F.col("_range").eqNullSafe(F.col("_suspect")), "left_semi").select("id")
+
+
 def primary_key_violations(forum: Forum) -> DataFrame:
     """``table_name, id, copies`` for each NULL or repeated id."""
-    return _union([_repeated_ids(name, rows) for name, rows in forum.tables().items()])
+    return _union([_repeated_ids(name, _suspect_rows(rows)) for name, rows in forum.tables().items()])
 
 
 def _nulls(table: str, rows: DataFrame) -> DataFrame:

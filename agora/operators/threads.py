@@ -34,7 +34,7 @@ def _links(replies: DataFrame) -> DataFrame:
     ).dropDuplicates(["id"])
 
 
-def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_paths(replies: DataFrame) -> DataFrame:
     """``id, status, depth, root_id`` for every reply.
 
     ``status`` is 'ok' when the chain reaches a top-level reply, 'broken' when
@@ -60,9 +60,7 @@ def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
     settled_parts = [start.where(F.col("status").isNotNull()).select("id", "status", "depth", "root_id")]
     walking = start.where(F.col("status").isNull()).select("id", "ptr", "dist")
     pending = walking.count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         settled = reduce(DataFrame.unionByName, settled_parts)
         target = settled.select(
             F.col("id").alias("ptr"),
@@ -93,7 +91,7 @@ def thread_paths(replies: DataFrame, max_rounds: int = 64) -> DataFrame:
         settled_parts.append(stepped.where(F.col("status").isNotNull()).select("id", "status", "depth", "root_id"))
         walking = stepped.where(F.col("status").isNull()).select("id", "ptr", "dist")
         still = walking.count()
-        if still == pending:
+        if still == pending:  # every round settles some replies of each open path, so only loops are left
             break
         pending = still
     looping = walking.select(

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora.operators.components import connected_components
+from agora.operators.integrity import primary_key_violations
 from agora.operators.lookup import find_by, first_by_keys
 from agora.operators.similarity import recommend_questions
 from agora.plans import ingest
+from agora.sources.forum import Forum
 from agora.streaming.jobs import stream_question_saves
 from tests.conftest import sf_dir
 
@@ -24,6 +26,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert found == {n: 0 if n <= 500 else 1000 if 1000 <= n < 1300 else n for n in range(1400)}
 
 
+def test_repeated_ids_are_found_in_any_range(spark):
+    edges = [-(1 << 40), -32768, -1, 0, 1, 32767, 32768, 32769, 65536, 65537, (1 << 62) + 5]
+    ids = [*range(100, 40_000), *edges, *edges[::2], None, None, 32769, 50_000]
+    expected = {(i, ids.count(i)) for i in {None, *edges, 50_000} if i is None or ids.count(i) > 1}
+    users = spark.createDataFrame([(i, "a", "b") for i in ids], "id bigint, fname string, lname string")
+    found = primary_key_violations(Forum.empty(spark).replace(users=users.repartition(5))).collect()
+    assert {(r.id, r.copies) for r in found} == expected and len(found) == len(expected)
+
+
 USERS = [(1, "Ann", "Lee"), (2, "ann", "Lee"), (3, None, "Lee")]
 
 
