@@ -9,8 +9,10 @@ silently NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agora import schema as S
@@ -95,6 +97,11 @@ class Forum:
         current.update(tables)
         return Forum(**current)
 
+    def row_ids(self) -> DataFrame:
+        """``table_name, id`` of every row."""
+        ids = [rows.select(F.lit(name).alias("table_name"), "id") for name, rows in self.tables().items()]
+        return reduce(DataFrame.unionByName, ids)
+
     def write(self, folder: str, mode: str = "errorifexists") -> str:
         """Write all five tables under ``folder``.
 
