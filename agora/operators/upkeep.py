@@ -130,7 +130,7 @@ def forum_part(forum: Forum, question_ids: DataFrame) -> Forum:
     likes = distinct_likes(forum.question_likes).join(listed, "question_id", "left_semi")
     chosen = _with_parents(forum.replies, forum.replies.join(listed, "question_id", "left_semi"))
     replies = forum.replies.join(chosen, "id", "left_semi")
-    named = listed.unionByName(replies.select("question_id")).select(F.col("question_id").alias("id"))
+    named = _ids(listed.unionByName(replies.select("question_id")), "question_id")
     questions = forum.questions.join(named, "id", "left_semi")
     people = reduce(DataFrame.unionByName, [_ids(rows, "user_id") for rows in (questions, follows, replies, likes)])
     return Forum(forum.users.join(people, "id", "left_semi"), questions, follows, replies, likes)
