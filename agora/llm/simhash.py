@@ -133,7 +133,7 @@ def near_fingerprints(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     probes = classes.transform(small_batches).mapInArrow(lambda rows: _keys(rows, True), schema).toDF("key", "b", "print_b")
     close = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= max_bits
     # A pair meets from both sides; the order of the ids keeps one of them.
-    return stored.join(probes, (stored.key == probes.key) & close & (F.col("a") != F.col("b"))).select(
+    return stored.hint("merge").join(probes, (stored.key == probes.key) & close & (F.col("a") != F.col("b"))).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
 
@@ -150,13 +150,14 @@ def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     labels = component_labels(near_fingerprints(classes.select(F.col("print").alias("id"), "print"), max_bits))
     members = labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
     # The smallest of each group comes from a grouped minimum, as a group can hold a large part of all fingerprints.
-    firsts = members.join(classes, F.col("node") == F.col("print")).groupBy("component").agg(F.min(F.struct("id", "print")).alias("_first"))
-    linked = members.join(firsts, "component").select("node", "_first")
-    groups = classes.join(linked, F.col("print") == F.col("node"), "left").select(
+    # All these tables grow with the corpus, so they are joined by sorting: a broadcast would pass them through the driver.
+    firsts = members.join(classes.hint("merge"), F.col("node") == F.col("print")).groupBy("component").agg(F.min(F.struct("id", "print")).alias("_first"))
+    linked = members.join(firsts.hint("merge"), "component").select("node", "_first")
+    groups = classes.join(linked.hint("merge"), F.col("print") == F.col("node"), "left").select(
         F.col("print").alias("fingerprint"), F.coalesce("_first", F.struct("id", "print")).alias("_first")
     )
     known = F.col("doc_id").isNotNull()
-    return prints.join(groups, "fingerprint", "left").select(
+    return prints.join(groups.hint("merge"), "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(known, F.col("_first.id")).alias("component_id"),
         (known & (F.col("_first") == F.struct(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print")))).alias("first"),
     )

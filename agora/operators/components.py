@@ -12,13 +12,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest member of its neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m"))
-    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
+    return both.where("v > u").join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("_m"))
-    moved = edges.join(lowest, "u").where("v > _m").select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    moved = edges.join(lowest.hint("merge"), "u").where("v > _m").select(F.col("v").alias("u"), F.col("_m").alias("v"))
     return moved.unionByName(lowest.select("u", F.col("_m").alias("v"))).distinct()
 
 
@@ -29,9 +29,10 @@ def component_labels(links: DataFrame) -> DataFrame:
     small stars shrink every component to links from its nodes to its smallest
     id in a logarithmic number of rounds, whatever its diameter, and the loop
     ends only when a round changes nothing. Every step is a grouped minimum
-    joined back to its rows, so no task holds the neighbours of a hub. Each
-    round is checkpointed. Nodes that are absent from the result are the
-    smallest of their component.
+    joined back to its rows by sorting, so neither a task nor the driver holds the
+    neighbours of a hub or a table of nodes in memory. Each round is
+    checkpointed. Nodes that are absent from the result are the smallest of
+    their component.
     """
     edges = checkpoint(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agora.llm import byte_pairs, decontamination, licenses, line_dedup, quality, simhash, token_counts
 from agora.llm.vocabulary import default_vocabulary, read_ranks
+from agora.operators import components
 
 WORDS = [f"w{i}" for i in range(400)] + ["Été", "x", "THE"]
 
@@ -165,6 +166,18 @@ def test_all_fingerprints_within_three_bits_are_linked(spark):
         assert found == {(i, j) for i in range(len(prints)) for j in range(i + 1, len(prints)) if (prints[i] ^ prints[j]).bit_count() <= most}
 
 
+def plan_after_running(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_are_joined_without_the_drivers_memory(spark):
+    docs = table(spark, [sentence(i // 2, 60) for i in range(40)])
+    assert "Broadcast" not in plan_after_running(simhash.near_duplicate_groups(docs))
+    links = spark.createDataFrame([(2, 1), (3, 2)], "u bigint, v bigint")
+    assert "Broadcast" not in plan_after_running(components._small_star(components._large_star(links)))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = table(spark, ODD)
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows).collect()}
