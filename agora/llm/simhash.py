@@ -194,16 +194,16 @@ def _first_of_each_group(documents: DataFrame, shingle: int, max_bits: int) -> D
     ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("first").alias("first"))
     # Ids that don't stay as they are: of those with a first row, some rows stay.
     changed = checkpoint(ids.where("n > 1 or not first").select("doc_id", "first"))
-    kept = documents.join(changed.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(changed.select("doc_id").hint("merge"), "doc_id", "left_anti").select(documents.columns)
     repeated = changed.where("first").select("doc_id")
     if repeated.isEmpty():
         return kept
     # Texts of repeated ids are read again to tell their rows apart.
-    again = documents.join(repeated, "doc_id", "left_semi").withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    again = documents.join(repeated.hint("merge"), "doc_id", "left_semi").withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     prints = fingerprints(again, "_digest", shingle=shingle).distinct().withColumnRenamed("fingerprint", "_print")
     firsts = rows.where("first").select("doc_id", F.col("fingerprint").alias("_print")).distinct()
     place = F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy("_digest"))
-    one = again.join(prints, "_digest").join(firsts, ["doc_id", "_print"], "left_semi").withColumn("_place", place).where("_place = 1")
+    one = again.join(prints.hint("merge"), "_digest").join(firsts.hint("merge"), ["doc_id", "_print"], "left_semi").withColumn("_place", place).where("_place = 1")
     return kept.unionByName(one.select(documents.columns))
 
 

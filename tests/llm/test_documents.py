@@ -178,6 +178,11 @@ def test_groups_are_joined_without_the_drivers_memory(spark):
     assert "Broadcast" not in plan_after_running(components._small_star(components._large_star(links)))
 
 
+def test_first_documents_are_kept_without_the_drivers_memory(spark):
+    docs = table(spark, [sentence(i // 2, 60) for i in range(40)])
+    assert "Broadcast" not in plan_after_running(simhash.without_near_duplicates(docs))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = table(spark, ODD)
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows).collect()}
