@@ -20,6 +20,10 @@ from agora.session import checkpoint
 from agora.sources.forum import Forum
 
 
+# Up to this many values without a parent are broadcast to the rows that name them, some ten megabytes of ids.
+BROADCAST_VALUES = 1_000_000
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -72,6 +76,14 @@ def _without_parent(children: DataFrame, parents: DataFrame, fk: S.ForeignKey) -
     )
 
 
+def _missing_values(children: DataFrame, parents: DataFrame, fk: S.ForeignKey) -> DataFrame:
+    """``table_name, column_name, missing``: each value without a parent once."""
+    values = children.select(F.col(fk.column).alias("id")).where("id IS NOT NULL").distinct()
+    return values.join(parents.select("id"), "id", "left_anti").select(
+        F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"), F.col("id").alias("missing")
+    )
+
+
 def foreign_key_violations(forum: Forum, include_reply_parents: bool = False) -> DataFrame:
     """``table_name, column_name, id, missing`` for each reference without a parent."""
     keys = [
@@ -79,7 +91,17 @@ def foreign_key_violations(forum: Forum, include_reply_parents: bool = False) ->
         for fk in S.FOREIGN_KEYS
         if include_reply_parents or fk.parent != fk.table
     ]
-    return _union([_without_parent(forum.table(fk.table), forum.table(fk.parent), fk) for fk in keys]).distinct()
+    # Values are compared with the parents once each, however many rows name them.
+    missing = checkpoint(_union([_missing_values(forum.table(fk.table), forum.table(fk.parent), fk) for fk in keys]))
+    few = missing.count() <= BROADCAST_VALUES
+    found = []
+    for fk in keys:
+        values = missing.where((F.col("table_name") == fk.table) & (F.col("column_name") == fk.column)).select("missing")
+        rows = forum.table(fk.table).select(
+            F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"), "id", F.col(fk.column).alias("missing")
+        )
+        found.append(rows.join(F.broadcast(values) if few else values, "missing", "left_semi").select(*rows.columns))
+    return _union(found).distinct()
 
 
 def reply_parent_violations(replies: DataFrame) -> DataFrame:
