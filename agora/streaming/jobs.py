@@ -8,13 +8,16 @@ job runs until it has caught up (``availableNow``) and returns the current
 result read back from its sink.
 
 Deduplication of like ids and save ids is state kept per id, partitioned by
-id across the cluster; for very large streams use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local
-disk rather than in executor memory.
+id across the cluster. It grows with the table, so jobs keep their state in the
+RocksDB state store, on local disk rather than in executor memory, unless the session
+names another one in ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +39,42 @@ from agora.sources.stream import (
 SAVE_LATENESS = "3 days 1 hour"
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# One bound for all state partitions of an executor, whatever their number.
+DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "200",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries that start inside keep their state on disk, unless the session names a state store."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        yield
+        return
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, before[name] or value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+
+
 def _run(query_df: DataFrame, out: str, mode: str, sink) -> None:
-    query = (
+    writer = (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(query_df.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 

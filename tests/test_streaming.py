@@ -149,3 +149,11 @@ def test_live_ranking_sees_questions_added_between_runs(spark):
     store("question_follows", follows[2], "id bigint, user_id bigint, question_id bigint")
     got = jobs.stream_top_followed(spark, inputs, out_dir=out, max_files_per_trigger=1, n=2).collect()
     assert sorted(map(tuple, got)) == [(1, 8, "eight", 3), (2, 7, "seven", 2)]
+
+
+def test_stream_state_is_kept_on_disk(spark, scratch_dir):
+    out = f"{scratch_dir}/state-on-disk"
+    jobs.stream_like_quarantine(spark, sf_dir("sf0.001"), out)
+    names = {name.rsplit(".", 1)[-1] for _, _, files in os.walk(f"{out}/checkpoint/state") for name in files}
+    assert "zip" in names and "delta" not in names
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
