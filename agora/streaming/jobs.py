@@ -212,30 +212,31 @@ def stream_like_quarantine(
         .distinct()
     )
     likes = stream_table(spark, folder, "question_likes", max_files_per_trigger).dropDuplicates(["id"])
-    checked = (
-        likes.join(users, "user_id", "left")
-        .join(questions, "question_id", "left")
-        .select(
-            F.col("id").alias("like_id"),
-            "user_id",
-            "question_id",
-            F.when(F.col("_user_ok").isNull(), F.lit("unknown_user"))
-            .when(F.col("_question_ok").isNull(), F.lit("unknown_question"))
-            .alias("reason"),
-        )
-    )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("reason").isNull()).select(
+        # Joined here, not in the stream: Spark can't persist a batch that a sort-merge join has ordered.
+        checked = (
+            batch.join(users, "user_id", "left")
+            .join(questions, "question_id", "left")
+            .select(
+                F.col("id").alias("like_id"),
+                "user_id",
+                "question_id",
+                F.when(F.col("_user_ok").isNull(), F.lit("unknown_user"))
+                .when(F.col("_question_ok").isNull(), F.lit("unknown_question"))
+                .alias("reason"),
+            )
+            .persist()
+        )
+        checked.where(F.col("reason").isNull()).select(
             F.col("like_id").alias("id"), "user_id", "question_id"
         ).write.mode("overwrite").parquet(f"{out}/clean/batch_id={batch_id}")
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}"
         )
-        batch.unpersist()
+        checked.unpersist()
 
-    _run(checked, out, "append", route)
+    _run(likes, out, "append", route)
     quarantined = read_changelog(
         spark, f"{out}/quarantine", "like_id bigint, user_id bigint, question_id bigint, reason string"
     )

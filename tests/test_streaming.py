@@ -157,3 +157,15 @@ def test_stream_state_is_kept_on_disk(spark, scratch_dir):
     names = {name.rsplit(".", 1)[-1] for _, _, files in os.walk(f"{out}/checkpoint/state") for name in files}
     assert "zip" in names and "delta" not in names
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_likes_are_checked_against_tables_too_large_to_broadcast(spark):
+    folder = sf_dir("sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = jobs.stream_like_quarantine(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    ok, why = same_rows(got, duck(folder).execute(jobs.STREAM_LIKE_QUARANTINE_SQL).fetchall())
+    assert ok, why
