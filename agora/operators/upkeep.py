@@ -63,12 +63,15 @@ def _move_up(replies: DataFrame) -> DataFrame:
         .join(staying, "_above", "left")
         .select(F.col("id").alias("_parent"), "_heir")
     )
+    # Whole replies are joined by their own id too: by parent alone, all that have none would meet in one task.
+    below = links.select(F.col("id").alias("_id"), "reference_id").where("reference_id IS NOT NULL").distinct()
+    heirs = below.join(heirs, F.col("reference_id") == F.col("_parent")).drop("reference_id")
     moved = ~F.col("_gone") & F.col("_parent").isNotNull()
     return (
-        replies.join(heirs, F.col("reference_id") == F.col("_parent"), "left")
+        replies.join(heirs, F.col("id").eqNullSafe(F.col("_id")) & (F.col("reference_id") == F.col("_parent")), "left")
         .withColumn("_moved", moved)
         .withColumn("reference_id", F.when(~F.col("_moved"), F.col("reference_id")).when(F.col("_heir") != F.col("id"), F.col("_heir")))
-        .drop("_parent", "_heir")
+        .drop("_id", "_parent", "_heir")
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from agora import schema as S
 from agora.operators.integrity import validate_forum
 from agora.operators.upkeep import erase_users, forum_part, merge_duplicate_questions, merge_forums
@@ -167,3 +169,19 @@ def test_jobs_write_their_tables(spark):
     assert read_table(spark, f"{out}/questions/removed", "questions").count() == removed > 0
     incoming = jobs.merge_forums(spark, folder, folder, f"{out}/forums").where("table_name = 'users'").count()
     assert read_table(spark, f"{out}/forums/joint", "users").count() == users.count() + incoming
+
+
+def test_replies_without_a_parent_are_spread_over_tasks(spark):
+    replies = [(i, 1, None, 1, "top") for i in range(1, 400)] + [(400, 1, None, 2, "erased"), (401, 1, 400, 1, "moves up")]
+    forum = _forum(spark, users=[(1, "a", "b"), (2, "a", "b")], questions=[(1, "t", "b", 1)], replies=replies)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept, _ = erase_users(forum, _saves(spark), _listed(spark, [2]))
+        sizes = [r["count"] for r in kept["replies"].groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 400 and max(sizes) < 200
