@@ -206,13 +206,22 @@ def removed_rows(forum: Forum) -> DataFrame:
 
 
 def split_forum(forum: Forum, removed: DataFrame) -> tuple[Forum, Forum]:
-    """The forum without the rows named by :func:`removed_rows`, and those rows in full."""
+    """The forum without the rows named by :func:`removed_rows`, and those rows in full.
+
+    Where few rows of a table go, their ids are broadcast and its rows stay where they are.
+    """
+    sizes = {row["table_name"]: row["count"] for row in removed.groupBy("table_name").count().collect()}
     kept, gone = {}, {}
-    for name, rows in forum.replace(question_likes=distinct_likes(forum.question_likes)).tables().items():
+    for name, rows in forum.tables().items():
         ids = removed.where(F.col("table_name") == name).select(F.col("id").alias("_id"))
+        if sizes.get(name, 0) <= BROADCAST_VALUES:
+            ids = F.broadcast(ids)
         named = F.col("id").eqNullSafe(F.col("_id"))
         kept[name] = rows.join(ids, named, "left_anti")
         gone[name] = rows.join(ids, named, "left_semi")
+    # Copies of a like go or stay together.
+    for part in (kept, gone):
+        part["question_likes"] = distinct_likes(part["question_likes"])
     return Forum(**kept), Forum(**gone)
 
 

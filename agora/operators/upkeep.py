@@ -222,7 +222,9 @@ def merge_forums(forum: Forum, other: Forum) -> tuple[Forum, Forum, DataFrame]:
             renamed = renamed.join(new, fk.column, "left").withColumn(fk.column, F.col("_new")).drop("_new")
         numbers[name] = renamed = checkpoint(renamed)
         own_columns = [c for c in rows.columns if c not in renamed.columns or c == "id"]
-        added = rows.select(*own_columns).join(renamed, "id").withColumn("id", F.col("new_id")).select(*rows.columns)
+        # Edges have no columns but the renumbered ones. Other rows are found by id, so their texts are moved once.
+        added = other.table(name).select(*own_columns).join(renamed, "id") if len(own_columns) > 1 else renamed
+        added = added.withColumn("id", F.col("new_id")).select(*rows.columns)
         joint[name] = forum.table(name).unionByName(added)
     report = [
         rows.select(

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.operators.integrity import validate_forum
+from agora.operators.integrity import removed_rows, split_forum, validate_forum
 from agora.operators.upkeep import erase_users, forum_part, merge_duplicate_questions, merge_forums
 from agora.plans import upkeep as jobs
 from agora.sources.forum import Forum, read_table
@@ -185,3 +185,22 @@ def test_replies_without_a_parent_are_spread_over_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(sizes) == 400 and max(sizes) < 200
+
+
+def test_rows_stay_where_they_are_when_few_are_left_out(spark):
+    forum = _forum(
+        spark,
+        users=[(1, "a", "b")],
+        questions=[(1, "t", "b", 1), (2, "t", "b", 9)],
+        question_likes=[(1, 1, 1), (1, 1, 1), (2, 1, 2), (2, 1, 2)],
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean, left_out = split_forum(forum, removed_rows(forum))
+        for part in (clean, left_out):
+            assert "hashpartitioning" not in part.questions._jdf.queryExecution().executedPlan().toString()
+        for part, one in ((clean, 1), (left_out, 2)):
+            assert [r.id for r in part.questions.collect()] == [r.id for r in part.question_likes.collect()] == [one]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
